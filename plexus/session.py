@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Heap for a session started here in local mode, where the driver JVM also runs
+# every task. Ignored when the JVM is already running (a cluster launch sets it).
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str | None = None, app_name: str = "plexus",
                   shuffle_partitions: int | None = None,
@@ -31,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "plexus",
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        settings["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
