@@ -1,0 +1,30 @@
+"""Plain SQL statements of what the rating queries return (DuckDB dialect)."""
+
+SPLIT_CTE = """
+split AS (
+    SELECT user_id, item_id, rating, ts,
+           CASE WHEN ((ts % 10) + 10) % 10 <= 5 THEN 'train'
+                WHEN ((ts % 10) + 10) % 10 <= 7 THEN 'validation'
+                ELSE 'test' END AS split
+    FROM ratings
+)
+"""
+
+VALIDATE_RATINGS_SQL = """
+SELECT user_id, item_id, rating, ts FROM ratings
+WHERE rating IN (1, 2, 3, 4, 5)
+  AND user_id BETWEEN 1 AND 2147483647 AND item_id BETWEEN 1 AND 2147483647"""
+
+SPLIT_RATINGS_SQL = f"WITH {SPLIT_CTE} SELECT user_id, item_id, rating, ts, split FROM split"
+
+RATING_SPLIT_COUNTS_SQL = f"WITH {SPLIT_CTE} SELECT split, count(*) AS n FROM split GROUP BY split"
+
+RATING_RMSE_SQL = f"""WITH {SPLIT_CTE},
+means AS (SELECT item_id, avg(rating) AS p FROM split
+          WHERE split = 'train' AND rating IS NOT NULL GROUP BY item_id),
+scored AS (SELECT t.rating, m.p FROM split t LEFT JOIN means m ON m.item_id = t.item_id
+           WHERE t.split = 'test' AND t.rating IS NOT NULL)
+SELECT count(*) AS n, count(p) AS n_scored,
+       sqrt(sum((rating - p) * (rating - p)) / count(p)) AS rmse,
+       sqrt(coalesce(sum((rating - p) * (rating - p)), 0) / count(*)) AS rmse_all_rows
+FROM scored"""
