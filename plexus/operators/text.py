@@ -81,8 +81,15 @@ def documents(articles: DataFrame, lo: int = 1, hi: int = 1, clean: bool = True,
 
 
 def raw_term_counts(docs: DataFrame) -> DataFrame:
-    """``(doc_id, term, n)`` over all terms of each document."""
-    return (docs.select("doc_id", F.explode("terms").alias("term"))
+    """``(doc_id, term, n)`` over all terms of each document.
+
+    ``explode_outer`` plus an explicit null filter is used instead of
+    ``explode``: for ``explode`` the optimizer infers a ``size(terms) > 0``
+    filter and pushes it below the projection, inlining the tokenizer into the
+    n-gram lambda so it would run once per n-gram instead of once per text.
+    """
+    return (docs.select("doc_id", F.explode_outer("terms").alias("term"))
+            .where(F.col("term").isNotNull())
             .groupBy("doc_id", "term").agg(F.count("*").alias("n")))
 
 

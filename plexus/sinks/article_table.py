@@ -88,6 +88,7 @@ class ArticleTable:
         merged = latest_articles(existing.unionByName(incoming).drop("bucket"))
         (merged.withColumn("bucket", self._bucket())
          .select(*TABLE_SCHEMA.fieldNames(), "bucket")
+         .repartition("bucket")
          .write.partitionBy("bucket").parquet(f"{self.path}/v={version}"))
         entries = self.spark.createDataFrame([(b, version) for b in touched], MANIFEST_SCHEMA)
         entries.write.mode("append").parquet(f"{self.path}/_manifest")
