@@ -19,3 +19,13 @@ def format_list(items: Column, sep: str = ",", open_: str = "", close: str = "",
     if empty is not None:
         text = F.when(F.size(items) == 0, F.lit(empty)).otherwise(text)
     return text
+
+
+def common_members(a: Column, b: Column) -> Column:
+    """Ids present in both lists, ascending, without repeats."""
+    return F.array_sort(F.array_intersect(a, b))
+
+
+def common_count(a: Column, b: Column) -> Column:
+    """Number of distinct ids present in both lists."""
+    return F.size(F.array_intersect(a, b))

@@ -61,3 +61,18 @@ def split_feed(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 def feed_articles(responses: DataFrame) -> DataFrame:
     """One row per returned article, with ``fetched_at`` of its response."""
     return split_feed(responses)[0]
+
+
+def read_response_files(spark, path: str) -> DataFrame:
+    """Saved response documents, one JSON file each, as ``feed_responses`` rows.
+
+    ``response_id`` is a hash of the file's path and ``fetched_at`` its
+    modification time; ``from_date``/``to_date`` are unknown for loose files.
+    """
+    files = spark.read.option("wholetext", "true").text(path)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(None).cast("date").alias("from_date"),
+        F.lit(None).cast("date").alias("to_date"),
+        F.col("value").alias("body"))
