@@ -137,3 +137,15 @@ def duplicate_businesses(raw_businesses: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n_rows"),
                  F.count_distinct(whole_row).alias("n_distinct_rows"))
             .where(F.col("n_rows") >= 2))
+
+
+def top_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` reviewers with most review rows, with the mean of their stars.
+
+    Reviews are reduced per reviewer map-side, so a prolific reviewer costs
+    one row per partition; ties go to the smaller ``user_id``.
+    """
+    per_user = (reviews.groupBy("user_id")
+                .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("mean_stars")))
+    return top_k(per_user, [F.desc("n_reviews"), F.asc("user_id")], k).orderBy(
+        F.desc("n_reviews"), "user_id")

@@ -9,6 +9,7 @@ the sink's contents read back as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plexus.operators import news as N
 from plexus.session import run_folder
@@ -71,6 +72,14 @@ def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/count")
 
 
+def section_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned articles per section and UTC publication day (occurrences counted)."""
+    articles = _articles(spark, data_dir)
+    return (articles.where(F.col("section").isNotNull() & F.col("published_at").isNotNull())
+            .groupBy("section", F.to_date("published_at").alias("day"))
+            .agg(F.count("*").alias("n_articles")))
+
+
 def publish_feed(spark: SparkSession, responses: DataFrame, topic, codes_path: str,
                  layout: str = "plain") -> dict:
     """Encode feed articles, save the section dictionary and publish to ``topic``.

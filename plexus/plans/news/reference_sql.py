@@ -79,3 +79,8 @@ DECODE_MESSAGES_SQL = f"WITH {DECODE_CTE} SELECT topic, partition_id, msg_offset
 ARCHIVE_MESSAGES_SQL = f"WITH {DECODE_CTE} SELECT text, category FROM decoded"
 
 MESSAGE_COUNT_SQL = "SELECT count(*) AS n_messages FROM messages"
+
+SECTION_TREND_SQL = f"""WITH {FEED_ARTICLES_CTE}
+SELECT section, CAST(published_at AS DATE) AS day, count(*) AS n_articles
+FROM articles WHERE section IS NOT NULL AND published_at IS NOT NULL
+GROUP BY 1, 2"""

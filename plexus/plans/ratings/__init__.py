@@ -70,6 +70,20 @@ def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.predict(model, test).select("user_id", "item_id", "ts", "rating", "prediction")
 
 
+def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: ratings in each split and the mean training rating (cold-start view)."""
+    rows = R.rated(_ratings(spark, data_dir))
+    return (rows.groupBy("item_id")
+            .agg(F.count("*").alias("n_ratings"),
+                 F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint")
+                 .alias("n_train"),
+                 F.sum(F.when(F.col("split") == "validation", 1).otherwise(0)).cast("bigint")
+                 .alias("n_validation"),
+                 F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint")
+                 .alias("n_test"),
+                 F.avg(F.when(F.col("split") == "train", F.col("rating"))).alias("mean_train")))
+
+
 @dataclass
 class TuningRun:
     candidates: DataFrame

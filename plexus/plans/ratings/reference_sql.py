@@ -28,3 +28,11 @@ SELECT count(*) AS n, count(p) AS n_scored,
        sqrt(sum((rating - p) * (rating - p)) / count(p)) AS rmse,
        sqrt(coalesce(sum((rating - p) * (rating - p)), 0) / count(*)) AS rmse_all_rows
 FROM scored"""
+
+ITEM_POPULARITY_SQL = f"""WITH {SPLIT_CTE}
+SELECT item_id, count(*) AS n_ratings,
+       CAST(sum(CASE WHEN split = 'train' THEN 1 ELSE 0 END) AS BIGINT) AS n_train,
+       CAST(sum(CASE WHEN split = 'validation' THEN 1 ELSE 0 END) AS BIGINT) AS n_validation,
+       CAST(sum(CASE WHEN split = 'test' THEN 1 ELSE 0 END) AS BIGINT) AS n_test,
+       avg(CASE WHEN split = 'train' THEN rating END) AS mean_train
+FROM split WHERE rating IS NOT NULL GROUP BY item_id"""

@@ -73,6 +73,11 @@ def reviews_with_business(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reviews_with_business(reviews, R.clean_businesses(businesses))
 
 
+def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reviewers with most reviews and the mean stars they give."""
+    return R.top_reviewers(read_table(spark, data_dir, "reviews"), TOP_K)
+
+
 # ---------------------------------------------------------------- report layouts
 
 def ratings_in_category_lines(df: DataFrame) -> DataFrame:

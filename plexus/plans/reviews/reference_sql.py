@@ -75,3 +75,7 @@ FROM businesses GROUP BY business_id HAVING count(*) >= 2"""
 REVIEWS_WITH_BUSINESS_SQL = f"""WITH {BUSINESS_CTE}
 SELECT r.review_id, r.user_id, r.business_id, r.stars, b.full_address, b.categories, b.state
 FROM reviews r LEFT JOIN biz b ON b.business_id = r.business_id"""
+
+TOP_REVIEWERS_SQL = """
+SELECT user_id, count(*) AS n_reviews, avg(stars) AS mean_stars
+FROM reviews GROUP BY user_id ORDER BY n_reviews DESC, user_id LIMIT 10"""

@@ -16,6 +16,7 @@ CASES = [
     ("reviews_unknown_business", sql.REVIEWS_UNKNOWN_BUSINESS_SQL, False),
     ("duplicate_businesses", sql.DUPLICATE_BUSINESSES_SQL, False),
     ("reviews_with_business", sql.REVIEWS_WITH_BUSINESS_SQL, False),
+    ("top_reviewers", sql.TOP_REVIEWERS_SQL, True),
 ]
 
 
