@@ -163,7 +163,7 @@ def clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-year age on the reference date of every user with a valid birthday."""
+    """Whole-year age on 2023-01-01 of every user with a valid birthday."""
     return P.user_ages(_valid_profiles(spark, data_dir), AS_OF)
 
 

@@ -73,10 +73,16 @@ def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def section_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returned articles per section and UTC publication day (occurrences counted)."""
+    """Returned articles per section and UTC publication day (occurrences counted).
+
+    The day is computed from epoch seconds, so it is the UTC day whatever the
+    session's time zone.
+    """
     articles = _articles(spark, data_dir)
+    utc_day = F.date_from_unix_date(
+        F.floor(F.unix_seconds("published_at") / F.lit(86400)).cast("int"))
     return (articles.where(F.col("section").isNotNull() & F.col("published_at").isNotNull())
-            .groupBy("section", F.to_date("published_at").alias("day"))
+            .groupBy("section", utc_day.alias("day"))
             .agg(F.count("*").alias("n_articles")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plexus.operators import images as I
 from plexus.plans import images as jobs
-from plexus.plans.images import reference_sql as sql
+from plexus.plans.images import sql_statements as sql
 from plexus.sources.tables import read_table
 from tests.oracle import assert_matches
 

@@ -3,7 +3,7 @@
 import pytest
 
 from plexus.plans import reviews as jobs
-from plexus.plans.reviews import reference_sql as sql
+from plexus.plans.reviews import sql_statements as sql
 from tests.oracle import assert_matches
 
 CASES = [

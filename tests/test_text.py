@@ -10,7 +10,7 @@ from plexus.functions.text import clean_text
 from plexus.operators import splits as S
 from plexus.operators import text as X
 from plexus.plans import text as jobs
-from plexus.plans.text import reference_sql as sql
+from plexus.plans.text import sql_statements as sql
 from plexus.sources.tables import read_table
 from tests.oracle import assert_matches
 
