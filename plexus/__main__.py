@@ -35,6 +35,11 @@ def _jobs():
                          a.checkpoint, available_now=not a.continuous)
         return {"archive": a.archive}
 
+    def count(spark, a):
+        news.run_message_count(spark, topic(a.topic, a.topic_name), a.count_path, a.checkpoint,
+                               available_now=not a.continuous)
+        return {"count": a.count_path}
+
     def classifier(spark, a):
         run = classifiers.run_classifier(spark, a.archive, a.kind)
         return {"candidates": [r.asDict() for r in run.candidates.collect()],
@@ -71,7 +76,13 @@ def _jobs():
                                 reviews.run_ratings_in_category),
         "top-rated-in-state": (["reviews", "businesses", "output"],
                                reviews.run_top_rated_in_state),
+        "clean-profiles": (["profiles", "output"], graph.run_clean_profiles),
         "feed-articles": (["responses", "output"], news.run_feed_articles),
+        "decode-messages": (["messages", "output"], news.run_decode_messages),
+        "merge-feed": (["responses", "table"], news.run_merge_feed),
+        "message-count": (["topic", "count_path", "checkpoint"], count),
+        "validate-ratings": (["ratings", "output"], ratings.run_validate_ratings),
+        "validate-images": (["images", "output"], images.run_validate_images),
         "publish-feed": (["responses", "topic", "codes"], publish),
         "archive-messages": (["topic", "archive", "quarantine", "checkpoint"], archive),
         "article-classifier": (["archive"], classifier),
@@ -93,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
         if name == "publish-feed":
             p.add_argument("--topic-name", default="news-feed")
             p.add_argument("--layout", choices=["plain", "json"], default="plain")
-        if name == "archive-messages":
+        if name in ("archive-messages", "message-count"):
             p.add_argument("--topic-name", default="news-feed")
             p.add_argument("--continuous", action="store_true",
                            help="keep consuming instead of stopping when caught up")
@@ -102,8 +113,8 @@ def main(argv: list[str] | None = None) -> int:
     ns = parser.parse_args(argv)
     spark = build_session(ns.master, app_name=f"plexus-{ns.job}")
     names, func = jobs[ns.job]
-    if ns.job in {"publish-feed", "archive-messages", "article-classifier", "compare-models",
-                  "tune-als", "digit-network"}:
+    if ns.job in {"publish-feed", "archive-messages", "message-count", "article-classifier",
+                  "compare-models", "tune-als", "digit-network"}:
         result = func(spark, ns)
     else:
         result = func(spark, *[getattr(ns, n) for n in names])

@@ -297,3 +297,12 @@ def run_lowest_mean_friend_age(spark: SparkSession, friends_path: str, profiles_
     result = P.lowest_mean_friend_age(lists, valid, as_of, k)
     write_report(lowest_mean_friend_age_lines(result).coalesce(1), output)
     write_table(quarantined, f"{output}_quarantine")
+
+
+def run_clean_profiles(spark: SparkSession, profiles_path: str, output: str) -> dict:
+    """Write valid typed profiles and the quarantined rows; return the counts."""
+    valid, quarantined = P.split_profiles(read_input(spark, profiles_path, "profiles"))
+    write_table(valid, f"{output}/profiles")
+    write_table(quarantined, f"{output}/quarantine")
+    return {"n_valid": spark.read.parquet(f"{output}/profiles").count(),
+            "n_quarantined": spark.read.parquet(f"{output}/quarantine").count()}

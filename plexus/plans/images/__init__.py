@@ -106,7 +106,9 @@ def network_job(images: DataFrame) -> NetworkRun:
                    SEED).cache()
     model = I.fit_mlp(rows.where(F.col("split") == "train"), (256, 256), MLP_MAX_ITER, SEED)
     report = I.probability_report(model.transform(rows))
-    losses = model.summary().objectiveHistory if model.hasSummary else []
+    # The optimizer's history starts with the loss before the first iteration;
+    # row i is the loss after iteration i.
+    losses = list(model.summary().objectiveHistory)[1:] if model.hasSummary else []
     history = spark.createDataFrame([(i, float(v)) for i, v in enumerate(losses)], HISTORY_SCHEMA)
     return NetworkRun(report, history, model)
 
@@ -121,6 +123,14 @@ def mlp_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_job(read_table(spark, data_dir, "images")).history
 
 
+def run_validate_images(spark: SparkSession, images_path: str, output: str) -> dict:
+    """Write well-formed images and the quarantined ids with their reason."""
+    valid, quarantine = I.validate_images(spark.read.schema(SCHEMAS["images"]).parquet(images_path))
+    valid.write.parquet(f"{output}/images")
+    quarantine.write.parquet(f"{output}/quarantine")
+    return {"n_quarantined": spark.read.parquet(f"{output}/quarantine").count()}
+
+
 def run_mlp(spark: SparkSession, images_path: str) -> NetworkRun:
     """Job entry point over an image table path."""
     return network_job(spark.read.schema(SCHEMAS["images"]).parquet(images_path))

@@ -140,6 +140,30 @@ def run_archive(spark: SparkSession, topic, archive_path: str, quarantine_path:
     return queries
 
 
+def run_decode_messages(spark: SparkSession, messages_path: str, output: str) -> dict:
+    """Decode a stored messages table; write decoded rows and the quarantine."""
+    messages = spark.read.schema(SCHEMAS["messages"]).parquet(messages_path)
+    decoded, quarantine = N.split_messages(messages)
+    write_table(decoded, f"{output}/decoded")
+    write_table(quarantine, f"{output}/quarantine")
+    return {"n_quarantined": spark.read.parquet(f"{output}/quarantine").count()}
+
+
+def run_message_count(spark: SparkSession, topic, count_path: str, checkpoint: str,
+                      available_now: bool = True):
+    """Keep the running message count of ``topic`` at ``count_path``."""
+    query = start_message_count(topic.subscribe(spark), count_path, checkpoint, available_now)
+    if available_now:
+        await_all([query])
+    return query
+
+
+def run_merge_feed(spark: SparkSession, responses_path: str, table_path: str) -> int:
+    """Upsert saved responses into the article table at ``table_path``; returns its version."""
+    responses = spark.read.schema(SCHEMAS["feed_responses"]).parquet(responses_path)
+    return ArticleTable(spark, table_path).merge(split_feed(responses)[0])
+
+
 def messages_with_decoding(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(decoded, quarantine) for the stored messages table."""
     return N.split_messages(read_table(spark, data_dir, "messages"))

@@ -110,6 +110,14 @@ def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning_job(_ratings(spark, data_dir)).candidates
 
 
+def run_validate_ratings(spark: SparkSession, ratings_path: str, output: str) -> dict:
+    """Write usable ratings and the quarantined rows with their reason."""
+    valid, quarantine = R.validate_ratings(read_input(spark, ratings_path, "ratings"))
+    valid.write.parquet(f"{output}/ratings")
+    quarantine.write.parquet(f"{output}/quarantine")
+    return {"n_quarantined": spark.read.parquet(f"{output}/quarantine").count()}
+
+
 def run_tune_als(spark: SparkSession, ratings_path: str) -> TuningRun:
     """Job entry point over a ratings file (Parquet or ``::`` text)."""
     return tuning_job(read_input(spark, ratings_path, "ratings"))

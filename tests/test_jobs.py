@@ -150,3 +150,20 @@ def test_article_table_laws(spark, sf_mid, scratch_dir):
     assert first == second
     assert len(first) == articles.where("article_id is not null").select("article_id").distinct().count()
     assert news_jobs.merge_feed_articles(spark, sf_mid).count() == len(first)
+
+
+def test_validation_jobs_write_quarantines(spark, sf_mid, odd_dir, scratch_dir):
+    assert cli(["validate-ratings", os.path.join(odd_dir, "ratings.parquet"), f"{scratch_dir}/r"]) == 0
+    reasons = {r.reason for r in spark.read.parquet(f"{scratch_dir}/r/quarantine").collect()}
+    assert reasons and reasons <= {"missing rating", "rating not 1-5", "user id out of range",
+                                   "item id out of range"}
+    assert cli(["validate-images", os.path.join(odd_dir, "images.parquet"), f"{scratch_dir}/i"]) == 0
+    assert cli(["clean-profiles", os.path.join(odd_dir, "profiles.parquet"), f"{scratch_dir}/p"]) == 0
+    assert cli(["decode-messages", os.path.join(sf_mid, "messages.parquet"), f"{scratch_dir}/m"]) == 0
+    decoded = spark.read.parquet(f"{scratch_dir}/m/decoded").count()
+    rejected = spark.read.parquet(f"{scratch_dir}/m/quarantine").count()
+    assert decoded + rejected == read_table(spark, sf_mid, "messages").count()
+    assert cli(["merge-feed", os.path.join(sf_mid, "feed_responses.parquet"), f"{scratch_dir}/t"]) == 0
+    assert cli(["merge-feed", os.path.join(sf_mid, "feed_responses.parquet"), f"{scratch_dir}/t"]) == 0
+    table = ArticleTable(spark, f"{scratch_dir}/t").read()
+    assert table.count() == news_jobs.merge_feed_articles(spark, sf_mid).count()
