@@ -7,6 +7,7 @@ below the folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,8 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the cluster.
 
     Reads ``spark.checkpoint.dir`` (or a directory set with
-    ``SparkContext.setCheckpointDir``). Raises if neither is set, since a
-    machine-local fallback would not survive the loss of an executor.
+    ``SparkContext.setCheckpointDir``). On a cluster it raises if neither is
+    set, since a machine-local folder would not survive the loss of an
+    executor; a local-mode session gets a fresh folder of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -58,6 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no executors to lose, so a fresh local
+        # folder is as durable as the session itself.
+        folder = tempfile.mkdtemp(prefix="plexus-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
 
