@@ -7,4 +7,12 @@ relational and ML building blocks in ``plexus.operators``, whole jobs in
 ``plexus.sinks``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Python workers (vector helpers, batch scorers) are
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]
