@@ -41,10 +41,16 @@ def _jobs():
         return {"count": a.count_path}
 
     def classifier(spark, a):
-        run = classifiers.run_classifier(spark, a.archive, a.kind)
+        run = classifiers.run_classifier(spark, a.archive, a.kind, a.model)
         return {"candidates": [r.asDict() for r in run.candidates.collect()],
                 "accuracy": [r.asDict() for r in run.accuracy.collect()]}
 
+    def classify(spark, a):
+        classifiers.run_classify_stream(spark, a.model, topic(a.topic, a.topic_name), a.output,
+                                        a.quarantine, a.checkpoint,
+                                        available_now=not a.continuous)
+        return {"predictions": a.output}
+
     def compare(spark, a):
         scores, summary = classifiers.run_compare(spark, a.archive)
         return {"folds": [r.asDict() for r in scores.collect()],
@@ -86,6 +92,7 @@ def _jobs():
         "publish-feed": (["responses", "topic", "codes"], publish),
         "archive-messages": (["topic", "archive", "quarantine", "checkpoint"], archive),
         "article-classifier": (["archive"], classifier),
+        "classify-stream": (["model", "topic", "output", "quarantine", "checkpoint"], classify),
         "compare-models": (["archive"], compare),
         "tune-als": (["ratings"], tune),
         "digit-network": (["images"], mlp),
@@ -104,17 +111,18 @@ def main(argv: list[str] | None = None) -> int:
         if name == "publish-feed":
             p.add_argument("--topic-name", default="news-feed")
             p.add_argument("--layout", choices=["plain", "json"], default="plain")
-        if name in ("archive-messages", "message-count"):
+        if name in ("archive-messages", "message-count", "classify-stream"):
             p.add_argument("--topic-name", default="news-feed")
             p.add_argument("--continuous", action="store_true",
                            help="keep consuming instead of stopping when caught up")
         if name == "article-classifier":
             p.add_argument("--kind", choices=["svm", "logistic"], default="svm")
+            p.add_argument("--model", default=None, help="folder to save the fitted model in")
     ns = parser.parse_args(argv)
     spark = build_session(ns.master, app_name=f"plexus-{ns.job}")
     names, func = jobs[ns.job]
     if ns.job in {"publish-feed", "archive-messages", "message-count", "article-classifier",
-                  "compare-models", "tune-als", "digit-network"}:
+                  "classify-stream", "compare-models", "tune-als", "digit-network"}:
         result = func(spark, ns)
     else:
         result = func(spark, *[getattr(ns, n) for n in names])

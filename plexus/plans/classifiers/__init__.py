@@ -262,11 +262,19 @@ def run_classifier(spark: SparkSession, archive_path: str, kind: str = "svm",
     """Job entry point: classifier over a CSV article archive."""
     cost = SVM_COST if kind == "svm" else LOGISTIC_COST
     result = classifier_job(read_archive_articles(spark, archive_path), kind, cost)
-    if model_path and kind == "logistic":
+    if model_path:
         result.model.write().overwrite().save(model_path)
     return result
 
 
+def run_classify_stream(spark: SparkSession, model_path: str, topic, output: str,
+                        quarantine: str, checkpoint: str, available_now: bool = True):
+    """Job entry point: score a message topic with a saved article classifier."""
+    model = PipelineModel.load(model_path)
+    return classify_messages(spark, model, topic.subscribe(spark), output, quarantine,
+                             checkpoint, available_now)
+
+
 def run_compare(spark: SparkSession, archive_path: str) -> tuple[DataFrame, DataFrame]:
     """Job entry point: fold accuracies and their per-model means for a CSV archive."""
     scores = compare_models(read_archive_articles(spark, archive_path),
