@@ -37,9 +37,14 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 class ArticleTable:
-    """Upsert target at ``path`` with ``buckets`` hash buckets."""
+    """Upsert target at ``path`` with ``buckets`` hash buckets.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    The bucket count is fixed when the table is created; a merge rewrites
+    whole buckets, so large tables want more of them (each bucket a few
+    hundred megabytes).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
