@@ -111,8 +111,8 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
     """Cross-validated choice among ``CANDIDATES``; returns (table, best fitted model).
 
     Folds are stratified by category; the whole feature pipeline is refitted
-    inside every fold. Per fold, all candidates are fitted concurrently with
-    ``fitMultiple``. Candidate fits stop after ``SEARCH_MAX_ITER`` solver
+    inside every fold. All (fold, candidate) fits run concurrently from one
+    pool. Candidate fits stop after ``SEARCH_MAX_ITER`` solver
     iterations (they only rank candidates); the best candidate, the earliest
     on a tie, is refitted on all of ``train`` with the full iteration budget.
     """
@@ -129,18 +129,17 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
                                                   metricName="accuracy")
     totals = [0.0] * len(grid)
 
-    def score(fitted_and_fold):
-        (i, model), held = fitted_and_fold
-        return i, evaluator.evaluate(model.transform(held))
-
-    for fold in range(folds):
-        fit_rows = data.where(F.col("fold") != fold)
-        held = data.where(F.col("fold") == fold)
-        fitted = estimator.fitMultiple(fit_rows, grid)
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            models = list(pool.map(lambda _: next(fitted), range(len(grid))))
-            for i, value in pool.map(score, [(m, held) for m in models]):
-                totals[i] += value
+    def fit_and_score(task):
+        fold, i = task
+        model = estimator.fit(data.where(F.col("fold") != fold), grid[i])
+        return i, evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
+
+    # Every (fold, candidate) fit is independent; one pool keeps ``parallelism``
+    # fits running without waiting for the slowest candidate of each fold.
+    tasks = [(fold, i) for fold in range(folds) for i in range(len(grid))]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for i, value in pool.map(fit_and_score, tasks):
+            totals[i] += value
     data.unpersist()
     scores = [t / folds for t in totals]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
@@ -151,9 +150,9 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
         return table, None
     lo, hi, idf = CANDIDATES[best]
     best_features, _, _ = feature_pipeline(lo=lo, hi=hi, use_idf=idf, clean=True)
-    refit = Pipeline(stages=[*best_features.getStages(), _classifier(kind, cost)]).fit(
+    best_model = Pipeline(stages=[*best_features.getStages(), _classifier(kind, cost)]).fit(
         indexer.transform(train))
-    final = PipelineModel([indexer, *refit.stages,
+    final = PipelineModel([indexer, *best_model.stages,
                            IndexToString(inputCol="prediction", outputCol="predicted_category",
                                          labels=indexer.labels)])
     return table, final
