@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plexus.session import run_folder
 from plexus.sources.tables import table_path
@@ -37,6 +38,11 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def with_fields(schema: T.StructType, **added: str) -> T.StructType:
+    """A new schema with further fields at its end."""
+    return T.StructType([*schema.fields, *(T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in added.items())])
+
+
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and where each text starts; nulls are empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -107,3 +113,16 @@ class WordHasher:
             codes = codes * (2 * (place // self.POSITIONS) + 1).astype(np.uint64)
         hashes = mix(np.add.reduceat(codes, np.searchsorted(at, starts)))
         return hashes, np.searchsorted(starts, offsets)
+
+
+def fitting_sample(docs: DataFrame, labels: DataFrame, rows: int):
+    """Texts and labels of at most ``rows`` labelled documents, as a pandas frame (text, label).
+
+    ``labels`` is (doc_id, label); rows without either take no part. The sample
+    is the same for the same ids, and only ids are sorted to draw it.
+    """
+    drawn = (labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
+             .select(F.col("doc_id").alias("_id"), F.col("label").alias("_label")))
+    return (docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
+            .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("_label").alias("label"))
+            .toPandas().sort_values(["doc_id", "label", "text"], ignore_index=True))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm.common import ASCII_SPACE, read, stored
+from plexus.llm.common import ASCII_SPACE, read, stored, with_fields
 from plexus.llm.cuckoo import CuckooFilter
 
 MIN_DOCS = 3
@@ -187,7 +187,8 @@ def repeated_lines(index: LineIndex) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and columns n_lines and n_dropped."""
+    """``docs`` with repeated lines taken out of ``text``, and new columns n_lines and n_dropped."""
+    docs = docs.drop("n_lines", "n_dropped")
     columns = docs.columns
     drops = repeated_lines(index).select(F.col("doc_id").alias("_holder"), F.col("keys").alias("_drop"))
     joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("_holder")), "left").drop("_holder")
@@ -215,8 +216,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
                     [*arrays, pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())],
                     names=[*columns, "n_lines", "n_dropped"])
 
-    schema = docs.schema.add("n_lines", "long").add("n_dropped", "long")
-    return joined.mapInArrow(clean, schema)
+    return joined.mapInArrow(clean, with_fields(docs.schema, n_lines="long", n_dropped="long"))
 
 
 def line_dedup_report(spark: SparkSession, sf_dir: str) -> DataFrame:
