@@ -126,3 +126,15 @@ def fitting_sample(docs: DataFrame, labels: DataFrame, rows: int):
     return (docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("_label").alias("label"))
             .toPandas().sort_values(["doc_id", "label", "text"], ignore_index=True))
+
+
+def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of ``values[start:end]`` for each pair; ranges do not overlap, and empty ones give 0."""
+    out = np.zeros((len(starts), *values.shape[1:]), values.dtype if values.dtype.kind == "f" else np.int64)
+    full = np.flatnonzero(ends > starts)
+    if len(full):
+        # The last range may end with the array, where reduceat takes no further index.
+        edges = np.stack([starts[full], ends[full]], 1).ravel()
+        edges = edges[:-1] if edges[-1] == len(values) else edges
+        out[full] = np.add.reduceat(values, edges, axis=0, dtype=out.dtype)[::2]
+    return out

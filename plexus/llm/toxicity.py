@@ -87,15 +87,16 @@ def windows(text: str | None) -> set[str]:
     return set(re.findall(WORD, (text or "").lower()))
 
 
-def _dictionary(texts: list[set[str]], size: int) -> bytes:
-    """Dictionary content trained on texts; too little text serves as it is."""
+def _dictionary(texts: list[set[str]], size: int, least: int) -> bytes:
+    """Dictionary content trained on texts. Too little text to train on serves as it is,
+    but for windows of fewer than ``least`` texts."""
     import zstandard
 
     samples = [b"".join(map(window_code, sorted(words))) for words in texts if words]
     if sum(map(len, samples)) > 10 * size:
         return zstandard.train_dictionary(size, samples, k=CODE_BYTES, d=8).as_bytes()
-    return b"".join(window_code(word) for word, _ in Counter(w for words in texts for w in sorted(words))
-                    .most_common(size // CODE_BYTES))
+    common = Counter(w for words in texts for w in sorted(words)).most_common(size // CODE_BYTES)
+    return b"".join(window_code(word) for word, count in common if count >= least)
 
 
 def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
@@ -109,8 +110,8 @@ def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     kinds = [[texts[i] for i in np.flatnonzero(~calibrates & kind)] for kind in (toxic, ~toxic)]
     if not all(kinds):
         return ToxicityModel(b"", b"", 1, (float(toxic.mean()) if len(toxic) else 0.0,) * (MOST_WINDOWS + 1))
-    toxic_content = _dictionary(kinds[0], TOXIC_DICTIONARY_BYTES)
-    ordinary_content = _dictionary(kinds[1], ORDINARY_DICTIONARY_BYTES)
+    toxic_content = _dictionary(kinds[0], TOXIC_DICTIONARY_BYTES, 3)
+    ordinary_content = _dictionary(kinds[1], ORDINARY_DICTIONARY_BYTES, 1)
 
     # Windows that the training passed over though ordinary text has them about as often.
     for _ in range(CORRECTIONS):
@@ -130,7 +131,9 @@ def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
             best, threshold = apart, limit
     counts = np.array([min(MOST_WINDOWS, sum(gain >= threshold for gain in row)) for row in gains])
     prior = toxic.mean()
-    scores = [float((toxic[calibrates & (counts == k)].sum() + prior) / ((calibrates & (counts == k)).sum() + 1))
+    # Few calibration documents would leave the counts without a score.
+    judged = calibrates if (calibrates & toxic).sum() >= 50 else np.ones(len(counts), bool)
+    scores = [float((toxic[judged & (counts == k)].sum() + prior) / ((judged & (counts == k)).sum() + 1))
               for k in range(MOST_WINDOWS + 1)]
     return ToxicityModel(toxic_content, ordinary_content, threshold, tuple(np.maximum.accumulate(scores).tolist()))
 
