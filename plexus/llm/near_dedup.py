@@ -31,8 +31,8 @@ SIMILAR_PERCENT = 75
 # A pair just similar enough shares none of the bands once in 190,000 times.
 BANDS, BAND_ROWS = 32, 4
 SKETCH_BITS = 512
-# Estimates below this cannot belong to a similar pair: over four standard errors off.
-LEAST_ESTIMATE = 0.55
+# A pair just similar enough is estimated below this once in 30,000 times.
+LEAST_ESTIMATE = 0.6
 # Leaders that each bucket is given in turn before the remaining groups are compared in full.
 LEADER_ROUNDS = 2
 
@@ -93,6 +93,12 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 + F.log(inside) * (SKETCH_BITS / (4 * BANDS * BAND_ROWS))
 
 
+def _may_be_similar(a: Column, b: Column) -> Column:
+    """Whether sizes and sketches of two sets leave it open that they are similar."""
+    sizes = 100 * F.least(a["size"], b["size"]) >= SIMILAR_PERCENT * F.greatest(a["size"], b["size"])
+    return sizes & (estimated_similarity(a["sketch"], b["sketch"]) >= LEAST_ESTIMATE)
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(id, shingles) of the documents in ``wanted`` (id)."""
     def gather(batches):
@@ -127,9 +133,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = stored(signatures(docs), "signatures")
     distinct = stored(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
-        .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")),
         "distinct-sets")
-    sketches = distinct.select("id", "sketch")
+    sketches = distinct.select("id", F.struct("size", "sketch").alias("of"))
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
@@ -153,9 +159,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                             "bucket").where("root < other_root")
         pairs = (met.where("root <> other_root")
                  .groupBy(F.col("id").alias("a"), F.col("other").alias("b")).agg(F.count("*").alias("meetings"))
-                 .join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-                 .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-                 .where(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE)
+                 .join(sketches.select(F.col("id").alias("a"), F.col("of").alias("of_a")), "a")
+                 .join(sketches.select(F.col("id").alias("b"), F.col("of").alias("of_b")), "b")
+                 .where(_may_be_similar(F.col("of_a"), F.col("of_b")))
                  .select("a", "b", "meetings"))
         if turn < LEADER_ROUNDS:  # each document tries the leader that it meets most often
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("meetings", -F.col("b"))).alias("b"))
