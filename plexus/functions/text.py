@@ -23,3 +23,13 @@ def clean_text(text: Column) -> Column:
 def word_tokens(text: Column) -> Column:
     """Lower-cased word tokens in text order, repeats kept."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_TOKEN), 0)
+
+
+def strict_json(text: Column) -> Column:
+    """A variant of the one JSON value that ``text`` holds; null if anything follows it.
+
+    The parser ignores what follows the first value, but not inside an array.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(),
+                  F.try_variant_get(listed, "$[0]", "variant"))

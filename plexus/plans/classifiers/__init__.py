@@ -33,8 +33,8 @@ from plexus.operators.classify import (BalancedOneVsRestSVM, CostLogisticRegress
 from plexus.operators.features import feature_pipeline
 from plexus.operators.news import split_messages
 from plexus.session import run_folder
-from plexus.sources.tables import read_table
-from plexus.streaming.archive import ARCHIVE_SCHEMA, CSV_OPTIONS, await_all
+from plexus.sources.tables import read_table, table_path
+from plexus.streaming.archive import await_all, read_archive
 from plexus.streaming.topics import table_stream
 
 SPLIT_SEED = 5
@@ -46,8 +46,6 @@ SVM_COST = 1.0
 LOGISTIC_COST = 1e5
 COMPARE_LOGISTIC_COST = 1.0
 COMPARE_MIN_DF = 5
-# Solver iterations for fits that only rank candidates.
-SEARCH_MAX_ITER = 30
 
 # Candidates in the order they are listed: n-gram sizes, then IDF on before off.
 CANDIDATES = [(1, 1, True), (1, 1, False), (1, 2, True), (1, 2, False), (2, 2, True),
@@ -89,8 +87,7 @@ def read_archive_articles(spark: SparkSession, path: str) -> DataFrame:
     The archive has no ids, so ``doc_id`` is a hash of text and category:
     copies of one article share an id, and therefore a split and a fold.
     """
-    archive = spark.read.schema(ARCHIVE_SCHEMA).options(**CSV_OPTIONS).csv(path)
-    return archive.select(F.xxhash64("text", "category").alias("doc_id"), "text", "category")
+    return read_archive(spark, path).select(F.xxhash64("text", "category").alias("doc_id"), "text", "category")
 
 
 def _classifier(kind: str, cost: float):
@@ -107,40 +104,48 @@ def _label_indexer(rows: DataFrame) -> StringIndexerModel:
 
 
 def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FOLDS,
-                parallelism: int = 6, refit: bool = True):
+                parallelism: int = 9, refit: bool = True):
     """Cross-validated choice among ``CANDIDATES``; returns (table, best fitted model).
 
     Folds are stratified by category; the whole feature pipeline is refitted
-    inside every fold. All (fold, candidate) fits run concurrently from one
-    pool. Candidate fits stop after ``SEARCH_MAX_ITER`` solver
-    iterations (they only rank candidates); the best candidate, the earliest
-    on a tie, is refitted on all of ``train`` with the full iteration budget.
+    inside every fold. Articles are split into terms once per n-gram range, and
+    candidates that differ in IDF alone share their term counts. The best
+    candidate, the earliest on a tie, is refitted on all of ``train``.
     """
     spark = train.sparkSession
     indexer = _label_indexer(train)
     data = indexer.transform(S.stratified_folds(train, "category", "doc_id", folds, FOLD_SEED))
-    data = data.cache()
-    features, terms, weights = feature_pipeline(clean=True)
-    classifier = _classifier(kind, cost)
-    estimator = Pipeline(stages=[*features.getStages(), classifier])
-    grid = [{terms.lo: lo, terms.hi: hi, weights.useIdf: idf, classifier.maxIter: SEARCH_MAX_ITER}
-            for lo, hi, idf in CANDIDATES]
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
-    totals = [0.0] * len(grid)
+    totals = [0.0] * len(CANDIDATES)
+    ranges = sorted({(lo, hi) for lo, hi, _ in CANDIDATES})
+    split = {}
+    for lo, hi in ranges:
+        terms = feature_pipeline(lo=lo, hi=hi, clean=True)[1]
+        split[lo, hi] = terms.transform(data).select("label", "fold", "terms").cache()
 
     def fit_and_score(task):
-        fold, i = task
-        model = estimator.fit(data.where(F.col("fold") != fold), grid[i])
-        return i, evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
-
-    # Every (fold, candidate) fit is independent; one pool keeps ``parallelism``
-    # fits running without waiting for the slowest candidate of each fold.
-    tasks = [(fold, i) for fold in range(folds) for i in range(len(grid))]
+        fold, (lo, hi) = task
+        learns = F.col("fold") != fold
+        counter = feature_pipeline(lo=lo, hi=hi, clean=True)[0].getStages()[1]
+        counted = counter.fit(split[lo, hi].where(learns)).transform(split[lo, hi]).drop("terms").cache()
+        scores = []
+        for i, candidate in enumerate(CANDIDATES):
+            if candidate[:2] == (lo, hi):
+                weights = feature_pipeline(use_idf=candidate[2])[2]
+                model = Pipeline(stages=[weights, _classifier(kind, cost)]).fit(counted.where(learns))
+                scores.append((i, evaluator.evaluate(model.transform(counted.where(~learns)))))
+        counted.unpersist()
+        return scores
+
+    # The fits are independent; one pool keeps ``parallelism`` of them running.
+    tasks = [(fold, sizes) for fold in range(folds) for sizes in ranges]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for i, value in pool.map(fit_and_score, tasks):
-            totals[i] += value
-    data.unpersist()
+        for scores in pool.map(fit_and_score, tasks):
+            for i, value in scores:
+                totals[i] += value
+    for table in split.values():
+        table.unpersist()
     scores = [t / folds for t in totals]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     table = spark.createDataFrame(
@@ -251,7 +256,7 @@ def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the SVM classifier, then classify the messages table read as a stream."""
     run = classifier_job(_articles(spark, data_dir), "svm", SVM_COST)
     folder = run_folder(spark, "classify_stream")
-    classify_messages(spark, run.model, table_stream(spark, data_dir, "messages.parquet"),
+    classify_messages(spark, run.model, table_stream(spark, table_path(data_dir, "messages")),
                       f"{folder}/predictions", f"{folder}/quarantine", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/predictions")
 

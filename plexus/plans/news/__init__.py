@@ -16,7 +16,7 @@ from plexus.session import run_folder
 from plexus.sinks.article_table import ArticleTable
 from plexus.sinks.reports import write_table
 from plexus.sources.feed import ARTICLE_COLUMNS, split_feed
-from plexus.sources.tables import SCHEMAS, read_table
+from plexus.sources.tables import SCHEMAS, read_table, table_path
 from plexus.streaming.archive import (await_all, read_archive, start_archive,
                                       start_message_count)
 from plexus.streaming.topics import FolderTopic, table_stream
@@ -59,7 +59,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages table into a CSV archive; return the archive."""
     run = run_folder(spark, "archive_messages")
-    stream = table_stream(spark, data_dir, "messages.parquet")
+    stream = table_stream(spark, table_path(data_dir, "messages"))
     await_all(start_archive(stream, f"{run}/archive", f"{run}/quarantine", f"{run}/checkpoint"))
     return read_archive(spark, f"{run}/archive")
 
@@ -67,7 +67,7 @@ def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages table through a running count; return the final count."""
     run = run_folder(spark, "message_count")
-    stream = table_stream(spark, data_dir, "messages.parquet")
+    stream = table_stream(spark, table_path(data_dir, "messages"))
     await_all([start_message_count(stream, f"{run}/count", f"{run}/checkpoint")])
     return spark.read.parquet(f"{run}/count")
 

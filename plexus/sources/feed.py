@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plexus.functions.text import strict_json
+
 # The part of a response document the jobs read, as an explicit nested schema.
 RESULTS_SCHEMA = ("array<struct<id:string,type:string,sectionId:string,sectionName:string,"
                   "webPublicationDate:string,webTitle:string,"
@@ -24,7 +26,7 @@ ARTICLE_COLUMNS = ["response_id", "pos", "article_id", "section", "headline", "b
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    doc = F.try_parse_json(F.col("body"))
+    doc = strict_json(F.col("body"))
     is_object = doc.isNotNull() & F.col("body").rlike(r"^\s*\{")
     return responses.select("response_id", "fetched_at", is_object.alias("is_object"),
                             F.when(is_object, doc).alias("doc"))

@@ -89,6 +89,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _status(spark: SparkSession, pattern: str):
+    """Files and folders that match a path, from whichever store it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return any(found.isDirectory() for found in _status(spark, path.rstrip("/")))
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder with Parquet files."""
+    return len(_status(spark, f"{path.rstrip('/')}/*.parquet")) > 0
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``data_dir`` with its explicit schema.
 

@@ -1,6 +1,6 @@
 """Readers for the line-oriented text layouts the jobs also accept.
 
-* adjacency lines: ``id<TAB>id,id,...`` (the list may be missing)
+* adjacency lines: an id, white space, ``id,id,...`` (the list may be missing)
 * profile lines: ten comma-separated fields, no header
 * business, review and rating lines: fields separated by ``::``
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.sources.tables import PROFILE_FIELDS, SCHEMAS, read_table
+from plexus.sources.tables import PROFILE_FIELDS, SCHEMAS, holds_parquet, read_table
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -22,8 +22,8 @@ def _field(parts: Column, i: int) -> Column:
 
 
 def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
-    """``id<TAB>list`` lines to ``(user_id, friends)``; a bad id drops the line."""
-    parts = F.split(F.col("value"), "\t", 2)
+    """``id list`` lines, with any white space between the two, to ``(user_id, friends)``; a bad id drops the line."""
+    parts = F.split(F.ltrim(F.col("value")), r"\s+", 2)
     return (spark.read.text(path)
             .select(F.trim(_field(parts, 0)).try_cast("bigint").alias("user_id"),
                     _field(parts, 1).alias("friends"))
@@ -85,7 +85,7 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     Paths ending in ``.parquet`` (or folders of Parquet parts) are read with the
     explicit Parquet schema; anything else is read as the table's text layout.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if path.rstrip("/").endswith(".parquet") or holds_parquet(spark, path):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     if name in TEXT_READERS:
         return TEXT_READERS[name](spark, path)
