@@ -6,11 +6,11 @@ without words has none and is linked with nothing. Documents whose sets have a
 Jaccard similarity of at least 0.75 are linked, directly or through others.
 
 Documents with equal sets are one from the start. The others meet in buckets of
-equal MinHash bands. Their odd sketches, parity bitmaps of the MinHash samples,
-sort out chance meetings by the number of bits that differ; what remains is
-confirmed on the full sets. To link a large group without comparing all of its
-pairs, every member first meets one leader of its bucket; only documents that
-are still in different groups are compared further.
+equal MinHash bands. Two odd sketches, parity bitmaps of the MinHash samples and
+of the whole set, sort out chance meetings by the number of bits that differ;
+what remains is confirmed on the full sets. To link a large group without
+comparing all of its pairs, every member first meets one leader of its bucket;
+only documents that are still in different groups are compared further.
 
 Null texts count as empty. Rows that share a doc_id are one document; rows
 without one are linked with nothing and kept. Further columns are kept.
@@ -18,6 +18,9 @@ without one are linked with nothing and kept. Further columns are kept.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +36,10 @@ BANDS, BAND_ROWS = 32, 4
 SKETCH_BITS = 512
 # A pair just similar enough is estimated below this once in 30,000 times.
 LEAST_ESTIMATE = 0.6
+# Parity bitmap of all shingles: tells sets of up to a thousand shingles or so apart more sharply.
+PARITY_BITS = 512
+# Standard deviations by which the differing bits of similar sets may exceed what is expected.
+PARITY_SLACK = 5
 # Leaders that each bucket is given in turn before the remaining groups are compared in full.
 LEADER_ROUNDS = 2
 
@@ -51,8 +58,14 @@ def shingle_sets(column: pa.Array):
             yield np.unique(mix(joined))
 
 
+def _odd_sketch(values: np.ndarray, bits: int) -> np.ndarray:
+    """Bitmap of the places that an odd number of the values falls on."""
+    counts = np.bincount((values % np.uint64(bits)).astype(int), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, sketch, bands) of every document."""
+    """(doc_id, n_shingles, set_id, sketch, parity, bands) of every document."""
     samples = BANDS * BAND_ROWS
 
     def sign(batches):
@@ -63,40 +76,61 @@ def signatures(docs: DataFrame) -> DataFrame:
         numbers = np.arange(samples, dtype=np.uint64)
         places = rng.integers(0, 1 << 63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            sizes, ids, sketches, bands = [], [], [], []
+            sizes, ids, sketches, parities, bands = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 ids.append(xxh3_128_digest(shingles.tobytes()))
                 if not len(shingles):
                     sketches.append(None)
+                    parities.append(None)
                     bands.append(None)
                     continue
                 least = np.array([(shingles * factor).min() for factor in factors])
-                bits = (mix(least + numbers) % np.uint64(SKETCH_BITS)).astype(int)
-                odd = np.bincount(bits, minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                sketches.append(_odd_sketch(mix(least + numbers), SKETCH_BITS))
+                parities.append(_odd_sketch(shingles, PARITY_BITS))
                 keys = (mix(least).reshape(BANDS, BAND_ROWS) * places).sum(1) + np.arange(BANDS, dtype=np.uint64)
                 bands.append(mix(keys).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(sketches, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "sketch", "bands"])
+                 *(pa.array(x, pa.list_(pa.int64())) for x in (sketches, parities, bands))],
+                names=["doc_id", "n_shingles", "set_id", "sketch", "parity", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_id binary, sketch array<long>, bands array<long>")
+        sign, "doc_id long, n_shingles long, set_id binary, sketch array<long>, parity array<long>, bands array<long>")
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity from the bits in which two odd sketches differ."""
+    """Jaccard similarity from the bits in which two odd sketches of MinHash samples differ."""
     differ = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     inside = F.greatest(1 - 2 * differ / SKETCH_BITS, F.lit(1e-9))
     return 1 + F.log(inside) * (SKETCH_BITS / (4 * BANDS * BAND_ROWS))
 
 
-def _may_be_similar(a: Column, b: Column) -> Column:
-    """Whether sizes and sketches of two sets leave it open that they are similar."""
-    sizes = 100 * F.least(a["size"], b["size"]) >= SIMILAR_PERCENT * F.greatest(a["size"], b["size"])
-    return sizes & (estimated_similarity(a["sketch"], b["sketch"]) >= LEAST_ESTIMATE)
+def _with_side(rows: DataFrame, sketches: DataFrame, side: str) -> DataFrame:
+    """``rows`` with size and sketches of the document in the column ``side``, in flat columns."""
+    parity = [F.coalesce(F.get("parity", F.lit(k)), F.lit(0)).alias(f"parity{k}_{side}") for k in range(PARITY_BITS // 64)]
+    return rows.join(sketches.select(F.col("id").alias(side), F.coalesce("size", F.lit(0)).alias(f"size_{side}"),
+                                     F.col("sketch").alias(f"sketch_{side}"), *parity), side)
+
+
+def _sets_may_be_similar() -> Column:
+    """Whether sizes and parity bitmaps of the sets a and b leave it open that they are similar.
+
+    Similar sets differ in at most a fixed share of their joint size. Each
+    differing shingle flips one bit of the parity bitmap, so no more bits than
+    that can differ; in large sets flips cancel out, and fewer are expected.
+    """
+    a, b = F.col("size_a"), F.col("size_b")
+    differ = reduce(add, (F.bit_count(F.col(f"parity{k}_a").bitwiseXOR(F.col(f"parity{k}_b")))
+                          for k in range(PARITY_BITS // 64)))
+    most = (a + b) * ((100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)) + 1e-6
+    share = (1 - F.exp(most * (-2 / PARITY_BITS))) / 2
+    expected = PARITY_BITS * share + PARITY_SLACK * F.sqrt(PARITY_BITS * share * (1 - share))
+    return ((100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)) & (differ <= most) & (differ <= expected))
+
+
+def _samples_look_similar() -> Column:
+    return estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -133,9 +167,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = stored(signatures(docs), "signatures")
     distinct = stored(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"),
+             *(F.first(name).alias(name) for name in ("sketch", "parity", "bands"))),
         "distinct-sets")
-    sketches = distinct.select("id", F.struct("size", "sketch").alias("of"))
+    sketches = distinct.select("id", "size", "sketch", "parity")
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
@@ -149,20 +184,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         if turn < LEADER_ROUNDS:
             rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
             leaders = rows.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "id", "root")).alias("leader"))
-            met = rows.join(leaders, "bucket").select(
-                "id", "root", F.col("leader.id").alias("other"), F.col("leader.root").alias("other_root"))
+            met = rows.join(leaders, "bucket").where("root <> leader.root").select(
+                F.col("id").alias("a"), F.col("leader.id").alias("b"))
         else:
             # Buckets in which several groups are left: every pair across them.
             mixed = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
             left = rows.join(mixed.select("bucket"), "bucket")
-            met = left.join(left.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root")),
-                            "bucket").where("root < other_root")
-        pairs = (met.where("root <> other_root")
-                 .groupBy(F.col("id").alias("a"), F.col("other").alias("b")).agg(F.count("*").alias("meetings"))
-                 .join(sketches.select(F.col("id").alias("a"), F.col("of").alias("of_a")), "a")
-                 .join(sketches.select(F.col("id").alias("b"), F.col("of").alias("of_b")), "b")
-                 .where(_may_be_similar(F.col("of_a"), F.col("of_b")))
-                 .select("a", "b", "meetings"))
+            met = (left.join(left.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root")), "bucket")
+                   .where("root < other_root").select(F.col("id").alias("a"), F.col("other").alias("b")))
+        met = met.groupBy("a", "b").agg(F.count("*").alias("meetings"))
+        pairs = _with_side(_with_side(met, sketches, "a"), sketches, "b").where(
+            _sets_may_be_similar() & _samples_look_similar()).select("a", "b", "meetings")
         if turn < LEADER_ROUNDS:  # each document tries the leader that it meets most often
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("meetings", -F.col("b"))).alias("b"))
         links = stored(_confirmed(pairs.select("a", "b"), sets), "links")
