@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from plexus.operators import splits as S
 from plexus.operators import text as X
-from plexus.operators.classify import (BalancedOneVsRestSVM, CostLogisticRegression,
+from plexus.operators.classify import (OneVsRestSVM, CostLogisticRegression,
                                        accuracy_by_split)
 from plexus.operators.features import feature_pipeline
 from plexus.operators.news import split_messages
@@ -46,8 +46,8 @@ SVM_COST = 1.0
 LOGISTIC_COST = 1e5
 COMPARE_LOGISTIC_COST = 1.0
 COMPARE_MIN_DF = 5
-# Solver iterations for fits that only rank candidates.
-SEARCH_MAX_ITER = 30
+# Labelled articles that a classifier is fitted on, at most: a seeded sample by doc_id.
+FITTING_ROWS = 20_000
 
 # Candidates in the order they are listed: n-gram sizes, then IDF on before off.
 CANDIDATES = [(1, 1, True), (1, 1, False), (1, 2, True), (1, 2, False), (2, 2, True),
@@ -92,14 +92,25 @@ def read_archive_articles(spark: SparkSession, path: str) -> DataFrame:
     return read_archive(spark, path).select(F.xxhash64("text", "category").alias("doc_id"), "text", "category")
 
 
-def _classifier(kind: str, cost: float):
+def _classifier(kind: str, cost: float, balanced: bool = True):
     if kind == "svm":
-        return BalancedOneVsRestSVM(cost=cost)
+        return OneVsRestSVM(cost=cost, balanced=balanced)
     if kind == "logistic":
         return CostLogisticRegression(cost=cost)
     raise ValueError(f"unknown classifier {kind!r}")
 
 
+def fitting_rows(articles: DataFrame) -> DataFrame:
+    """``articles``, or a seeded sample of ``FITTING_ROWS`` of them if there are more.
+
+    Only the ids are ranked. Rows that share an id come along until the bound
+    is reached, and the rows kept are dealt out again for the feature stages.
+    """
+    chosen = S.seeded_sample(articles.select("doc_id"), "doc_id", FITTING_ROWS, FOLD_SEED).distinct()
+    tasks = articles.sparkSession.sparkContext.defaultParallelism
+    return articles.join(chosen, "doc_id", "left_semi").limit(FITTING_ROWS).repartition(tasks)
+
+
 def _label_indexer(rows: DataFrame) -> StringIndexerModel:
     return StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep",
                          stringOrderType="alphabetAsc").fit(rows)
@@ -111,18 +122,18 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
 
     Folds are stratified by category; the whole feature pipeline is refitted
     inside every fold. All (fold, candidate) fits run concurrently from one
-    pool. Candidate fits stop after ``SEARCH_MAX_ITER`` solver
-    iterations (they only rank candidates); the best candidate, the earliest
-    on a tie, is refitted on all of ``train`` with the full iteration budget.
+    pool. The best candidate, the earliest on a tie, is refitted on all fitting
+    rows: ``train``, or a seeded sample of ``FITTING_ROWS`` articles of it.
     """
     spark = train.sparkSession
+    train = fitting_rows(train).cache()
     indexer = _label_indexer(train)
     data = indexer.transform(S.stratified_folds(train, "category", "doc_id", folds, FOLD_SEED))
     data = data.cache()
     features, terms, weights = feature_pipeline(clean=True)
     classifier = _classifier(kind, cost)
     estimator = Pipeline(stages=[*features.getStages(), classifier])
-    grid = [{terms.lo: lo, terms.hi: hi, weights.useIdf: idf, classifier.maxIter: SEARCH_MAX_ITER}
+    grid = [{terms.lo: lo, terms.hi: hi, weights.useIdf: idf}
             for lo, hi, idf in CANDIDATES]
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
@@ -146,11 +157,13 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
         [(lo, hi, idf, float(scores[i]), i == best)
          for i, (lo, hi, idf) in enumerate(CANDIDATES)], CANDIDATE_SCHEMA)
     if not refit:
+        train.unpersist()
         return table, None
     lo, hi, idf = CANDIDATES[best]
     best_features, _, _ = feature_pipeline(lo=lo, hi=hi, use_idf=idf, clean=True)
     best_model = Pipeline(stages=[*best_features.getStages(), _classifier(kind, cost)]).fit(
         indexer.transform(train))
+    train.unpersist()
     final = PipelineModel([indexer, *best_model.stages,
                            IndexToString(inputCol="prediction", outputCol="predicted_category",
                                          labels=indexer.labels)])
@@ -198,14 +211,14 @@ def compare_models(articles: DataFrame, stop_words: list[str],
 
     def run(task):
         model_name, fold = task
-        train = rows.where(F.col("fold") != fold)
+        train = fitting_rows(rows.where(F.col("fold") != fold))
         held = rows.where(F.col("fold") == fold)
         indexer = _label_indexer(train)
         features, _, _ = feature_pipeline(lo=1, hi=2, clean=False, min_df=COMPARE_MIN_DF,
                                           sublinear=True, stop_words=stop_words)
         cost = SVM_COST if model_name == "svm" else COMPARE_LOGISTIC_COST
         pipeline = Pipeline(stages=[indexer, *features.getStages(),
-                                    _classifier(model_name, cost)])
+                                    _classifier(model_name, cost, balanced=False)])
         fitted = pipeline.fit(train)
         correct = fitted.transform(held).agg(
             F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
