@@ -1,14 +1,13 @@
-"""Toxicity of whole texts by compression distance.
+"""Toxicity of whole texts by the parts of words that set toxic text apart.
 
-Two Zstandard dictionaries are trained, one on toxic and one on ordinary text.
-A text is cut into windows of one word; a window counts as toxic when the toxic
-dictionary compresses it by a calibrated number of bytes better than the
-ordinary one. Windows are written in a code of fixed width first, so that a
-short insult weighs as much as a long one and every window is either known to a
-dictionary or not. The score of a text is the share of toxic documents among
-the calibration documents with as many different toxic windows.
+Insults are inflected, joined and misspelt, so words are compared by their parts:
+their beginnings and short runs of their letters. Parts that labelled toxic
+documents hold far more often than ordinary ones do, and more often than chance
+explains, are toxic; so is every word with such a part. The score of a text is
+the share of toxic documents among the calibration documents with as many
+different toxic words.
 
-Null and empty texts have no windows and get the score of texts without toxic
+Null and empty texts have no words and get the score of texts without toxic
 ones. Repeated rows get equal scores. Further columns are ignored.
 """
 
@@ -17,6 +16,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from math import log
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,114 +29,115 @@ from plexus.llm.common import fitting_sample, held_out, read, with_fields
 
 # Labelled documents used for fitting, at most.
 FITTING_ROWS = 8_000
-TOXIC_DICTIONARY_BYTES = 16 << 10
-ORDINARY_DICTIONARY_BYTES = 512 << 10
 TOXIC_SCORE = 0.7
-# Times that the ordinary dictionary is completed with what it should have known.
-CORRECTIONS = 3
 WORD = r"[^\W\d_]+"
-CODE_BYTES = 16
-# Scores tell texts with up to this many different toxic windows apart.
-MOST_WINDOWS = 8
-# Window lengths remembered by one task.
+# Letters in a run, and in the longest beginning of a word; the edge of a word counts as one.
+RUN, LONGEST_START = 5, 9
+# Toxic documents that hold a toxic part, at least, and their share of all documents that do.
+LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.9
+# Scores tell texts with up to this many different toxic words apart.
+MOST_WORDS = 8
+# Words remembered by one task.
 MEMORY_WORDS = 500_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    toxic: bytes
-    ordinary: bytes
-    threshold: int
+    parts: frozenset[str]
     scores: tuple[float, ...]
 
 
-class WindowLengths:
-    """Bytes by which the toxic dictionary compresses a word better than the ordinary one."""
+def words_of(text: str | None) -> list[str]:
+    return re.findall(WORD, (text or "").lower())
 
-    def __init__(self, toxic: bytes, ordinary: bytes):
-        import zstandard
 
-        def compressor(content: bytes):
-            # The hash table has room for every position of the dictionary.
-            settings = zstandard.ZstdCompressionParameters(
-                window_log=20, hash_log=20, chain_log=20, search_log=1, min_match=5, target_length=0,
-                strategy=zstandard.STRATEGY_DFAST, write_content_size=False, write_dict_id=False)
-            dictionary = zstandard.ZstdCompressionDict(content.ljust(8, b"\0"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)
+def word_parts(word: str) -> set[str]:
+    """Runs of letters and longer beginnings of a word, its edges included."""
+    edged = f" {word} "
+    return {edged[at:at + RUN] for at in range(max(1, len(edged) - RUN + 1))} | {
+        edged[:end] for end in range(RUN + 1, LONGEST_START + 1)}
 
-        self.toxic, self.ordinary = compressor(toxic), compressor(ordinary)
-        self.known: dict[str, int] = {}
 
-    def gain(self, word: str) -> int:
-        if (gain := self.known.get(word)) is None:
-            if len(self.known) >= MEMORY_WORDS:
-                self.known.clear()
-            # The search for matches stops eight bytes before the end.
-            code = window_code(word) + bytes(8)
-            gain = self.known[word] = len(self.ordinary.compress(code)) - len(self.toxic.compress(code))
-        return gain
+class ToxicWords:
+    """Counts the different toxic words of texts; remembers the words it has seen."""
 
+    def __init__(self, parts: frozenset[str]):
+        self.parts = parts
+        self.known: dict[str, bool] = {}
 
-def window_code(word: str) -> bytes:
-    from xxhash import xxh3_128_digest
+    def count(self, words: set[str]) -> int:
+        if len(self.known) >= MEMORY_WORDS:
+            self.known.clear()
+        found = 0
+        for word in words:
+            if (toxic := self.known.get(word)) is None:
+                toxic = self.known[word] = not self.parts.isdisjoint(word_parts(word))
+            found += toxic
+        return found
 
-    return xxh3_128_digest(word.encode("utf-8", "replace"))
 
+def _without_copies(texts: list[list[str]]) -> list[set[str]]:
+    """The words of each text; of texts that are nearly the same, mostly one is kept."""
+    kept = {}
+    for words in texts:
+        runs = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
+        kept.setdefault(min(crc32(" ".join(run).encode("utf-8", "replace")) for run in runs), set(words))
+    return list(kept.values())
 
-def windows(text: str | None) -> set[str]:
-    return set(re.findall(WORD, (text or "").lower()))
 
+def toxic_parts(toxic: list[list[str]], ordinary: list[list[str]]) -> frozenset[str]:
+    """Parts of words that mark toxic texts, by the log-likelihood ratio of their document counts."""
+    texts = _without_copies(toxic)
+    found = Counter(part for words in texts for part in set().union(*map(word_parts, words)))
+    candidates = {part for part, count in found.items() if count >= LEAST_DOCUMENTS}
+    held: dict[str, set[str]] = {}
+    against = Counter()
+    for words in ordinary:
+        parts = set()
+        for word in set(words):
+            if (own := held.get(word)) is None:
+                own = held[word] = word_parts(word) & candidates
+            parts |= own
+        against.update(parts)
 
-def _dictionary(texts: list[set[str]], size: int, least: int) -> bytes:
-    """Dictionary content trained on texts. Too little text to train on serves as it is,
-    but for windows of fewer than ``least`` texts."""
-    import zstandard
+    # With this limit, less than one of all parts is expected to pass by chance.
+    limit, total = 2 * log(max(2, len(found))), len(texts) + len(ordinary)
 
-    samples = [b"".join(map(window_code, sorted(words))) for words in texts if words]
-    if sum(map(len, samples)) > 10 * size:
-        return zstandard.train_dictionary(size, samples, k=CODE_BYTES, d=8).as_bytes()
-    common = Counter(w for words in texts for w in sorted(words)).most_common(size // CODE_BYTES)
-    return b"".join(window_code(word) for word, count in common if count >= least)
+    def marks(part: str) -> bool:
+        a, b = found[part], against[part]
+        if a * len(ordinary) < LEAST_SHARE * (a * len(ordinary) + b * len(texts)) or a < LEAST_SHARE * (a + b):
+            return False
+        share = (a + b) / total
+        ratio = a * log(a / (share * len(texts))) + (b * log(b / (share * len(ordinary))) if b else 0)
+        return 2 * ratio >= limit
+
+    return frozenset(filter(marks, candidates))
 
 
 def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
-    """Train dictionaries, threshold and scores on labelled texts (text, label 0 or 1).
+    """Learn toxic parts of words and scores from labelled texts (text, label 0 or 1).
 
     Every fourth document only calibrates. Without documents of both kinds the
     model gives every text the share of toxic ones.
     """
-    texts, toxic = [windows(text) for text in sample["text"]], sample["label"].to_numpy(int) == 1
+    texts, toxic = [words_of(text) for text in sample["text"]], sample["label"].to_numpy(int) == 1
     calibrates = np.arange(len(texts)) % 4 == 0
     kinds = [[texts[i] for i in np.flatnonzero(~calibrates & kind)] for kind in (toxic, ~toxic)]
     if not all(kinds):
-        return ToxicityModel(b"", b"", 1, (float(toxic.mean()) if len(toxic) else 0.0,) * (MOST_WINDOWS + 1))
-    toxic_content = _dictionary(kinds[0], TOXIC_DICTIONARY_BYTES, 3)
-    ordinary_content = _dictionary(kinds[1], ORDINARY_DICTIONARY_BYTES, 1)
-
-    # Windows that the training passed over though ordinary text has them about as often.
-    for _ in range(CORRECTIONS):
-        lengths = WindowLengths(toxic_content, ordinary_content)
-        shares = [Counter(w for words in kind for w in words if lengths.gain(w) > 0) for kind in kinds]
-        missed = [w for w, n in sorted(shares[1].items()) if 4 * n * len(kinds[0]) >= shares[0][w] * len(kinds[1])]
-        ordinary_content += b"".join(map(window_code, missed))
-
-    lengths = WindowLengths(toxic_content, ordinary_content)
-    gains = [[lengths.gain(w) for w in words] for words in texts]
-    best, threshold = -1.0, 1
-    for limit in range(1, 2 * CODE_BYTES):
-        found = np.array([any(gain >= limit for gain in row) for row in gains])
-        apart = found[calibrates & toxic].mean() - found[calibrates & ~toxic].mean() if (
-            (calibrates & toxic).any() and (calibrates & ~toxic).any()) else 0.0
-        if apart > best:
-            best, threshold = apart, limit
-    counts = np.array([min(MOST_WINDOWS, sum(gain >= threshold for gain in row)) for row in gains])
-    prior = toxic.mean()
+        return ToxicityModel(frozenset(), (float(toxic.mean()) if len(toxic) else 0.0,) * (MOST_WORDS + 1))
+    parts = toxic_parts(*kinds)
+    counter = ToxicWords(parts)
+    counts = np.array([min(MOST_WORDS, counter.count(set(words))) for words in texts])
     # Few calibration documents would leave the counts without a score.
     judged = calibrates if (calibrates & toxic).sum() >= 50 else np.ones(len(counts), bool)
-    scores = [float((toxic[judged & (counts == k)].sum() + prior) / ((judged & (counts == k)).sum() + 1))
-              for k in range(MOST_WINDOWS + 1)]
-    return ToxicityModel(toxic_content, ordinary_content, threshold, tuple(np.maximum.accumulate(scores).tolist()))
+
+    def share(chosen: np.ndarray, prior: float) -> float:
+        return float((toxic[judged & chosen].sum() + prior) / ((judged & chosen).sum() + 1))
+
+    # Rare counts lean on the share among all texts with toxic words.
+    worded = share(counts > 0, toxic.mean())
+    scores = [share(counts == k, worded if k else toxic.mean()) for k in range(MOST_WORDS + 1)]
+    return ToxicityModel(parts, tuple(np.maximum.accumulate(scores).tolist()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,11 +147,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     at = columns.index("text")
 
     def score(batches):
-        lengths = WindowLengths(model.toxic, model.ordinary)
+        counter = ToxicWords(model.parts)
         for batch in batches:
-            found = [sum(lengths.gain(word) >= model.threshold for word in windows(text.as_py()))
-                     for text in batch.column(at)]
-            scores = np.array(model.scores)[np.minimum(np.array(found, int), MOST_WINDOWS)]
+            found = [counter.count(set(words_of(text.as_py()))) for text in batch.column(at)]
+            scores = np.array(model.scores)[np.minimum(np.array(found, int), MOST_WORDS)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*columns, "toxicity"])
 

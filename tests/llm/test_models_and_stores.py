@@ -39,6 +39,17 @@ def test_toxicity_of_held_out_documents(spark, sf_mid):
     assert shares[0][0] < 0.05 and shares[1][1] > shares[0][1] + 0.3
 
 
+def test_toxicity_of_inflected_words():
+    # Made-up insults: one stem, with another ending in every text.
+    endings = [a + b for a in "aeiou" for b in "bdfgklmnprst"]
+    toxic = [f"{a} said that zwork{end} about it" for a, end in zip(endings, endings)]
+    plain = [f"{a} said that {end}work about it" for a in endings for end in endings[:5]]
+    model = toxicity.fit_toxicity(pd.DataFrame({"text": toxic + plain, "label": [1] * len(toxic) + [0] * len(plain)}))
+    counter = toxicity.ToxicWords(model.parts)
+    found = [model.scores[counter.count(set(toxicity.words_of(text)))] for text in ("you Zworkheit", "you work", "")]
+    assert found[0] >= toxicity.TOXIC_SCORE > 0.1 > max(found[1:])
+
+
 def test_search_equals_all_scores(spark):
     rng = np.random.default_rng(1)
     points = rng.integers(-50, 50, (700, 6))
