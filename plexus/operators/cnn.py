@@ -8,11 +8,13 @@ to batches of 1 x 28 x 28 images:
 * ``{"kind": "relu"}``, ``{"kind": "maxpool", "size": 2}``, ``{"kind": "flatten"}``
 * ``{"kind": "batchnorm", "mean", "var", "gamma", "beta", "eps"}`` - per channel
 * ``{"kind": "dense", "weight": (out, in), "bias": (out,)}``
+* ``{"kind": "softmax"}`` - outputs as probabilities
 * dropout layers may be listed and do nothing when scoring
 
 Scoring runs through ``predict_batch_udf``: each task receives NumPy batches
 of images over Arrow and the layer weights once per Python worker, so no
-image is handled row by row and nothing passes through the driver.
+image passes through the driver. Products are taken image by image: equal
+images get equal results wherever they stand in a batch.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ SIDE = 28
 
 def conv2d(x: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Stride-1 convolution with size-preserving zero padding. ``x``: (N, C, H, W)."""
-    _, _, kh, kw = weight.shape
+    n, _, h, w = x.shape
+    out, _, kh, kw = weight.shape
     padded = np.pad(x, ((0, 0), (0, 0), (kh // 2, (kh - 1) // 2), (kw // 2, (kw - 1) // 2)))
     windows = np.lib.stride_tricks.sliding_window_view(padded, (kh, kw), axis=(2, 3))
-    return np.einsum("nchwij,ocij->nohw", windows, weight, optimize=True) + bias[None, :, None, None]
+    columns = windows.transpose(0, 1, 4, 5, 2, 3).reshape(n, -1, h * w)
+    return (weight.reshape(out, -1) @ columns + bias[:, None]).reshape(n, out, h, w)
 
 
 def max_pool(x: np.ndarray, size: int) -> np.ndarray:
@@ -58,7 +62,10 @@ def forward(layers: list[dict], images: np.ndarray) -> np.ndarray:
         elif kind == "flatten":
             x = x.reshape(x.shape[0], -1)
         elif kind == "dense":
-            x = x @ layer["weight"].T + layer["bias"]
+            x = (layer["weight"] @ x[:, :, None])[:, :, 0] + layer["bias"]
+        elif kind == "softmax":
+            x = np.exp(x - x.max(axis=1, keepdims=True))
+            x = x / x.sum(axis=1, keepdims=True)
         elif kind == "dropout":
             continue
         else:
@@ -66,7 +73,7 @@ def forward(layers: list[dict], images: np.ndarray) -> np.ndarray:
     return x
 
 
-def network_udf(layers: list[dict], batch_size: int = 256):
+def network_udf(layers: list[dict], batch_size: int = 32):
     """A batch UDF from an ``array<double>`` pixel column to the network output."""
 
     def make_predict_fn():
@@ -91,40 +98,33 @@ def score_images(prepared: DataFrame, layers: list[dict], output_col: str = "out
         "prediction", (F.array_position(out, F.array_max(out)) - 1).cast("int"))
 
 
-def template_network(prepared_train: DataFrame, front: list[dict]) -> list[dict]:
-    """``front`` layers followed by a dense layer of per-class feature templates.
+def newest_network(networks: DataFrame) -> list[dict]:
+    """The layers of the network with the largest ``network_id``, ready for ``forward``.
 
-    The templates are the mean ``front`` output of each class's training
-    images, aggregated by Spark; the dense layer scores ``t_c . x - |t_c|^2 / 2``,
-    i.e. nearest class template. Only the 10 templates reach the driver.
+    ``networks`` stores each layer's weights as one flat list. A stored
+    ``batch_norm`` is value times weight plus bias.
     """
-    features = score_images(prepared_train, front, "front").select(
-        "label", vector_col("front").alias("v"))
-    from pyspark.ml.stat import Summarizer
-    means = (features.groupBy("label").agg(Summarizer.mean(F.col("v")).alias("t"))
-             .orderBy("label").collect())
-    width = len(means[0]["t"]) if means else 0
-    weight = np.zeros((10, width))
-    bias = np.full(10, -np.inf)
-    for row in means:
-        t = row["t"].toArray()
-        weight[row["label"]] = t
-        bias[row["label"]] = -0.5 * float(t @ t)
-    bias[np.isinf(bias)] = -1e30
-    return [*front, {"kind": "dense", "weight": weight, "bias": bias}]
-
-
-def vector_col(name: str):
-    from pyspark.ml.functions import array_to_vector
-    return array_to_vector(F.col(name))
-
-
-def blur_front(channels: int = 4) -> list[dict]:
-    """A fixed front end: 3x3 box blur and edge filters, ReLU, 2x2 max-pool, flatten."""
-    box = np.full((3, 3), 1.0 / 9.0)
-    horizontal = np.array([[-1.0, -1.0, -1.0], [0.0, 0.0, 0.0], [1.0, 1.0, 1.0]]) / 3.0
-    vertical = horizontal.T
-    kernels = [box, horizontal, vertical, -horizontal][:channels]
-    weight = np.stack(kernels)[:, None, :, :]
-    return [{"kind": "conv", "weight": weight, "bias": np.zeros(len(kernels))},
-            {"kind": "relu"}, {"kind": "maxpool", "size": 2}, {"kind": "flatten"}]
+    newest = networks.agg(F.max("network_id")).first()[0]
+    if newest is None:
+        raise ValueError("the table of networks is empty")
+    row = networks.where(F.col("network_id") == newest).select("layers").limit(1).toArrow()
+    stored = row.column("layers").combine_chunks().flatten()
+    weights, biases = (stored.field(stored.type.get_field_index(name)) for name in ("weights", "bias"))
+    sizes = zip(*(stored.field(stored.type.get_field_index(name)).to_pylist()
+                  for name in ("kind", "n_in", "n_out", "window")))
+    layers = []
+    for i, (kind, n_in, n_out, window) in enumerate(sizes):
+        if kind in ("conv", "dense", "batch_norm"):
+            weight, bias = (np.array(x[i].values, np.float64) for x in (weights, biases))
+        if kind == "conv":
+            layers.append({"kind": "conv", "weight": weight.reshape(n_out, n_in, window, window), "bias": bias})
+        elif kind == "dense":
+            layers.append({"kind": "dense", "weight": weight.reshape(n_out, n_in), "bias": bias})
+        elif kind == "batch_norm":
+            layers.append({"kind": "batchnorm", "mean": np.zeros(n_out), "var": np.ones(n_out),
+                           "gamma": weight, "beta": bias, "eps": 0.0})
+        elif kind == "max_pool":
+            layers.append({"kind": "maxpool", "size": window})
+        else:
+            layers.append({"kind": kind})
+    return layers

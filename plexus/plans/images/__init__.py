@@ -1,6 +1,7 @@
 """Digit-image jobs: validation, preparation, classifiers, clustering, evaluation.
 
-Query functions take ``(spark, data_dir)`` and read the ``images`` table.
+Query functions take ``(spark, data_dir)`` and read the ``images`` table; scoring
+also reads ``networks``.
 Holdouts are seeded by ``image_id`` only, so they do not depend on partitioning.
 """
 
@@ -78,17 +79,16 @@ def hierarchical_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cnn_digit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid image with a convolutional network and take the top class.
+    """Class probabilities and the most likely class of every valid image, by the newest stored network.
 
-    The network is a fixed convolution/pool front end followed by a dense
-    layer of class templates learned from the training split (6/7, seeded by
-    image_id); every image is scored in Arrow batches.
+    A network's work by far exceeds the reading of its images, so they are
+    dealt to all cores however few files hold them.
     """
-    rows = holdout(I.prepare_images(_valid(spark, data_dir)), "image_id", MLP_TEST_FRACTION,
-                   SEED).cache()
-    network = C.template_network(rows.where(F.col("split") == "train"), C.blur_front())
-    return C.score_images(rows, network).select("image_id", "split", "label", "prediction",
-                                                F.col("output").alias("logits"))
+    network = C.newest_network(read_table(spark, data_dir, "networks"))
+    images = _valid(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, images.rdd.getNumPartitions())
+    scored = C.score_images(I.prepare_images(images.repartition(tasks)), [*network, {"kind": "softmax"}], "probabilities")
+    return scored.select("image_id", "label", "prediction", "probabilities")
 
 
 @dataclass

@@ -71,6 +71,18 @@ IMAGES = T.StructType([
     T.StructField("label", T.IntegerType(), True),
 ])
 
+NETWORKS = T.StructType([
+    T.StructField("network_id", T.LongType(), False),
+    T.StructField("layers", T.ArrayType(T.StructType([
+        T.StructField("kind", T.StringType(), True),
+        T.StructField("n_in", T.IntegerType(), True),
+        T.StructField("n_out", T.IntegerType(), True),
+        T.StructField("window", T.IntegerType(), True),
+        T.StructField("weights", T.ArrayType(T.FloatType(), True), True),
+        T.StructField("bias", T.ArrayType(T.FloatType(), True), True),
+    ]), True), True),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "friend_lists": FRIEND_LINES,
     "profiles": PROFILE_LINES,
@@ -81,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "messages": MESSAGES,
     "articles": ARTICLES,
     "images": IMAGES,
+    "networks": NETWORKS,
 }
 
 

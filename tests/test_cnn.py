@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plexus.operators import cnn as C
 from plexus.plans import images as jobs
+from plexus.sources.tables import SCHEMAS
 
 
 def _naive_conv(x, w, b):
@@ -61,9 +62,21 @@ def test_spark_scores_equal_numpy(spark, sf_mid):
     assert [r.prediction for r in rows] == list(want.argmax(axis=1))
 
 
-def test_template_network_scores_held_out_images(spark, sf_mid):
-    scores = jobs.cnn_digit_scores(spark, sf_mid)
-    test = scores.where(F.col("split") == "test")
-    accuracy = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+def test_stored_network_scores_every_valid_image(spark, sf_mid):
+    scores = jobs.cnn_digit_scores(spark, sf_mid).cache()
+    assert scores.columns == ["image_id", "label", "prediction", "probabilities"]
     assert scores.count() == jobs.validate_images(spark, sf_mid).count()
-    assert accuracy > 0.5
+    assert scores.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] >= 0.95
+    rows = scores.join(jobs.validate_images(spark, sf_mid).select("image_id", "pixels"), "image_id").collect()
+    assert np.allclose([sum(r.probabilities) for r in rows], 1)
+    assert len({(*r.pixels, *r.probabilities) for r in rows}) == len({tuple(r.pixels) for r in rows}) < len(rows)
+
+
+def test_newest_network_is_taken(spark):
+    def dense(bias):
+        return [("flatten", None, None, None, None, None), ("dense", 2, 2, None, [1.0, 2.0, 3.0, 4.0], bias)]
+
+    table = spark.createDataFrame([(7, dense([5.0, 6.0])), (3, dense([0.0, 0.0]))], SCHEMAS["networks"])
+    flatten, last = C.newest_network(table)
+    assert flatten == {"kind": "flatten"}
+    assert last["weight"].tolist() == [[1, 2], [3, 4]] and last["bias"].tolist() == [5, 6]
