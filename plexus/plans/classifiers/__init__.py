@@ -122,14 +122,16 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
 
     Folds are stratified by category; the whole feature pipeline is refitted
     inside every fold. All (fold, candidate) fits run concurrently from one
-    pool. The best candidate, the earliest on a tie, is refitted on all fitting
-    rows: ``train``, or a seeded sample of ``FITTING_ROWS`` articles of it.
+    pool and are scored on every row of the fold left out; only what a model is
+    fitted on is bounded by ``fitting_rows``. The best candidate, the earliest on
+    a tie, is refitted on the fitting rows of all of ``train``.
     """
     spark = train.sparkSession
-    train = fitting_rows(train).cache()
+    train = train.cache()
     indexer = _label_indexer(train)
     data = indexer.transform(S.stratified_folds(train, "category", "doc_id", folds, FOLD_SEED))
     data = data.cache()
+    fitted_on = [fitting_rows(data.where(F.col("fold") != fold)).cache() for fold in range(folds)]
     features, terms, weights = feature_pipeline(clean=True)
     classifier = _classifier(kind, cost)
     estimator = Pipeline(stages=[*features.getStages(), classifier])
@@ -141,7 +143,7 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
 
     def fit_and_score(task):
         fold, i = task
-        model = estimator.fit(data.where(F.col("fold") != fold), grid[i])
+        model = estimator.fit(fitted_on[fold], grid[i])
         return i, evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
 
     # Every (fold, candidate) fit is independent; one pool keeps ``parallelism``
@@ -150,7 +152,8 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for i, value in pool.map(fit_and_score, tasks):
             totals[i] += value
-    data.unpersist()
+    for rows in (data, *fitted_on):
+        rows.unpersist()
     scores = [t / folds for t in totals]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     table = spark.createDataFrame(
@@ -162,7 +165,7 @@ def grid_search(train: DataFrame, kind: str, cost: float, folds: int = SEARCH_FO
     lo, hi, idf = CANDIDATES[best]
     best_features, _, _ = feature_pipeline(lo=lo, hi=hi, use_idf=idf, clean=True)
     best_model = Pipeline(stages=[*best_features.getStages(), _classifier(kind, cost)]).fit(
-        indexer.transform(train))
+        indexer.transform(fitting_rows(train)))
     train.unpersist()
     final = PipelineModel([indexer, *best_model.stages,
                            IndexToString(inputCol="prediction", outputCol="predicted_category",
