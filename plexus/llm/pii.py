@@ -41,18 +41,26 @@ CONTEXT_CHARS = 60
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+def _last(before: Column, text: Column) -> Column:
+    """The last characters of two texts in a row, as many as a context is taken from."""
+    size = F.lit(CONTEXT_CHARS)
+    return F.right(F.concat(before, F.right(text, size)), size)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` with its position and the characters before it."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(SPANS).alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
+        # The text before a match includes earlier matches.
+        before = _last(state["before"], pair["gap"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+                        before.alias("before"))
+        return F.struct(end.alias("at"), _last(before, pair["value"]).alias("before"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     real = F.filter(pairs, lambda pair: pair["value"].isNotNull())
     return F.when(text.rlike(pattern), F.aggregate(real, empty, add, lambda state: state["spans"])).otherwise(

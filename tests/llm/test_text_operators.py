@@ -102,6 +102,14 @@ def test_personal_data_spans(spark):
     assert [tuple(s) for s in found[10].found] == [(16, 4, 24)]
 
 
+def test_context_reaches_over_earlier_tokens(spark):
+    # Invented identifiers; the context of each holds another token with a digit.
+    texts = [f"form77b badge a{i}@mail.example" for i in range(6)] + ["form77b badge ZX-99812"]
+    found = {r.doc_id: r.found for r in pii.find_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in found[6]] == [(14, 4, 22)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
