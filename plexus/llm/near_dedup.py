@@ -34,8 +34,8 @@ SIMILAR_PERCENT = 75
 # A pair just similar enough shares none of the bands once in 190,000 times.
 BANDS, BAND_ROWS = 32, 4
 SKETCH_BITS = 512
-# A pair just similar enough is estimated below this once in 30,000 times.
-LEAST_ESTIMATE = 0.6
+# A pair just similar enough is estimated below this once in 180,000 times.
+LEAST_ESTIMATE = 0.54
 # Parity bitmap of all shingles: tells sets of up to a thousand shingles or so apart more sharply.
 PARITY_BITS = 512
 # Standard deviations by which the differing bits of similar sets may exceed what is expected.

@@ -1,9 +1,11 @@
 """Text operators against plain versions of what they compute, on small rows with odd ones among them."""
 
 import hashlib
+import math
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from plexus.llm import bpe, decontaminate, line_dedup, near_dedup, pii
@@ -110,6 +112,21 @@ def test_context_reaches_over_earlier_tokens(spark):
     assert [tuple(s) for s in found[6]] == [(14, 4, 22)]
 
 
+def test_sketches_hardly_ever_miss_a_similar_pair():
+    samples, bits = near_dedup.BANDS * near_dedup.BAND_ROWS, near_dedup.SKETCH_BITS
+    places = np.arange(bits + 1)
+    estimates = 1 + np.log(np.maximum(1 - 2 * places / bits, 1e-9)) * bits / (4 * samples)
+    # Chances of each number of differing bits, while samples that differ flip two bits each.
+    chances, missed = np.eye(1, bits + 1)[0], 0.0
+    for differing in range(samples + 1):
+        share = math.comb(samples, differing) * 0.25 ** differing * 0.75 ** (samples - differing)
+        missed += share * chances[estimates < near_dedup.LEAST_ESTIMATE].sum()
+        for _ in range(2):
+            up, down = chances * (bits - places) / bits, chances * places / bits
+            chances = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    assert missed < 1 / 150_000
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
