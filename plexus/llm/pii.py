@@ -6,7 +6,8 @@ always stay. They are also the seeds of a bootstrapping search for identifiers
 of unknown form: the two words before a token with a digit are its context, and
 contexts and values form a graph. In each round a context is trusted if most
 of its distinct values are known identifiers, and every value in a trusted
-context becomes known; the last round's contexts mark further spans.
+context becomes known; once a round trusts no further context, the trusted ones
+mark further spans.
 
 Null texts count as empty. Positions are code points from 0, ends exclusive.
 Documents are told apart by doc_id; rows that share one share the learned
@@ -33,7 +34,6 @@ LEARNED = "context"
 # A token with a digit, of at least six characters without quotes and closing marks.
 TOKEN = r"(?<![^\s\x22'(=:])(?=[^\s\x22'(=:0-9]*+[0-9])[^\s\x22'(=:,;)]{6,}+"
 
-ROUNDS = 3
 # Different known values that a trusted context has at least, and their share of all its values.
 LEAST_VALUES, LEAST_SHARE = 5, 0.5
 CONTEXT_CHARS = 60
@@ -118,20 +118,23 @@ def _with_context(spans: DataFrame) -> DataFrame:
             .withColumn("context", F.array_join(F.slice("words", -2, 2), " ")).drop("words", "before"))
 
 
-def trusted_contexts(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(context, score): contexts most of whose values are known after some rounds.
+def trusted_contexts(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(context, score): contexts most of whose values are known once no round adds a context.
 
     ``edges`` is (context, value) and ``seeds`` (value); both may repeat rows.
     """
     edges = stored(edges.distinct(), "context-values")
-    known, contexts = seeds.distinct(), None
-    for _ in range(rounds):
+    known, trusted = seeds.distinct(), 0
+    while True:
         marked = edges.join(known.withColumn("known", F.lit(1)), "value", "left")
         contexts = stored(marked.groupBy("context").agg(
             F.count("known").alias("hits"), (F.count("known") / F.count("*")).alias("score")).where(
             (F.col("hits") >= LEAST_VALUES) & (F.col("score") >= LEAST_SHARE)).select("context", "score"), "contexts")
-        known = known.unionByName(edges.join(contexts, "context").select("value")).distinct()
-    return contexts
+        # Known values only grow in number, so a context once trusted stays so.
+        if (found := contexts.count()) == trusted:
+            return contexts
+        trusted = found
+        known = seeds.unionByName(edges.join(contexts, "context").select("value")).distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -112,6 +112,14 @@ def test_context_reaches_over_earlier_tokens(spark):
     assert [tuple(s) for s in found[6]] == [(14, 4, 22)]
 
 
+def test_contexts_are_followed_to_the_end(spark):
+    # Context k holds the values of steps k and k + 1, and only step 0 is known.
+    edges = [(f"context {k}", f"value {step} {i}") for k in range(6) for step in (k, k + 1) for i in range(5)]
+    trusted = pii.trusted_contexts(spark.createDataFrame(edges, "context string, value string"),
+                                   spark.createDataFrame([(f"value 0 {i}",) for i in range(5)], "value string"))
+    assert {r.context for r in trusted.collect()} == {f"context {k}" for k in range(6)}
+
+
 def test_sketches_hardly_ever_miss_a_similar_pair():
     samples, bits = near_dedup.BANDS * near_dedup.BAND_ROWS, near_dedup.SKETCH_BITS
     places = np.arange(bits + 1)
