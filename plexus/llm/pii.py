@@ -41,10 +41,9 @@ CONTEXT_CHARS = 60
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def _last(before: Column, text: Column) -> Column:
-    """The last characters of two texts in a row, as many as a context is taken from."""
-    size = F.lit(CONTEXT_CHARS)
-    return F.right(F.concat(before, F.right(text, size)), size)
+def _last(*texts: Column) -> Column:
+    """The last characters of texts in a row, as many as a context is taken from."""
+    return F.substring(F.concat(*texts), -CONTEXT_CHARS, CONTEXT_CHARS)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -57,10 +56,10 @@ def matches(text: Column, pattern: str) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         # The text before a match includes earlier matches.
-        before = _last(state["before"], pair["gap"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        before.alias("before"))
-        return F.struct(end.alias("at"), _last(before, pair["value"]).alias("before"), F.concat(state["spans"], F.array(span)).alias("spans"))
+                        _last(state["before"], pair["gap"]).alias("before"))
+        return F.struct(end.alias("at"), _last(state["before"], pair["gap"], pair["value"]).alias("before"),
+                        F.concat(state["spans"], F.array(span)).alias("spans"))
 
     real = F.filter(pairs, lambda pair: pair["value"].isNotNull())
     return F.when(text.rlike(pattern), F.aggregate(real, empty, add, lambda state: state["spans"])).otherwise(
