@@ -115,17 +115,22 @@ class WordHasher:
         return hashes, np.searchsorted(starts, offsets)
 
 
-def fitting_sample(docs: DataFrame, labels: DataFrame, rows: int):
-    """Texts and labels of at most ``rows`` labelled documents, as a pandas frame (text, label).
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``rows`` labelled documents.
 
-    ``labels`` is (doc_id, label); rows without either take no part. The sample
-    is the same for the same ids, and only ids are sorted to draw it.
+    ``labels`` is (doc_id, label); rows without either take no part. Of rows
+    that share a doc_id, the smallest label and text count. The sample is the
+    same for the same ids, and only ids are sorted to draw it.
     """
-    drawn = (labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-             .select(F.col("doc_id").alias("_id"), F.col("label").alias("_label")))
-    return (docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
-            .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("_label").alias("label"))
-            .toPandas().sort_values(["doc_id", "label", "text"], ignore_index=True))
+    drawn = (labels.dropna().toDF("_id", "_label").groupBy("_id").agg(F.min("_label").alias("_label"))
+             .orderBy(F.xxhash64("_id"), "_id").limit(rows))
+    return (docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).groupBy("doc_id")
+            .agg(F.min(F.coalesce("text", F.lit(""))).alias("text"), F.first("_label").alias("label")))
+
+
+def fitting_sample(docs: DataFrame, labels: DataFrame, rows: int):
+    """``labelled_texts`` as a pandas frame (doc_id, text, label) in the order of doc_id."""
+    return labelled_texts(docs, labels, rows).toPandas().sort_values("doc_id", ignore_index=True)
 
 
 def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -9,8 +9,10 @@ Documents with equal sets are one from the start. The others meet in buckets of
 equal MinHash bands. Two odd sketches, parity bitmaps of the MinHash samples and
 of the whole set, sort out chance meetings by the number of bits that differ;
 what remains is confirmed on the full sets. To link a large group without
-comparing all of its pairs, every member first meets one leader of its bucket;
-only documents that are still in different groups are compared further.
+comparing all of its pairs, every member first meets one leader of its bucket,
+the document with the smallest share of runs that no other one holds. Documents
+that are still in different groups are compared further if the runs that they
+share with anyone are enough for a link.
 
 Null texts count as empty. Rows that share a doc_id are one document; rows
 without one are linked with nothing and kept. Further columns are kept.
@@ -40,8 +42,10 @@ LEAST_ESTIMATE = 0.54
 PARITY_BITS = 512
 # Standard deviations by which the differing bits of similar sets may exceed what is expected.
 PARITY_SLACK = 5
-# Leaders that each bucket is given in turn before the remaining groups are compared in full.
-LEADER_ROUNDS = 2
+# Buckets get further leaders as long as these link at least this share of the documents they meet.
+LEAST_LINKED = 0.05
+# Documents of a bucket that one task compares with the others of it.
+SLICE_ROWS = 1_000
 
 
 def shingle_sets(column: pa.Array):
@@ -106,27 +110,30 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 + F.log(inside) * (SKETCH_BITS / (4 * BANDS * BAND_ROWS))
 
 
-def _with_side(rows: DataFrame, sketches: DataFrame, side: str) -> DataFrame:
-    """``rows`` with size and sketches of the document in the column ``side``, in flat columns."""
+def _on_side(sketches: DataFrame, side: str) -> DataFrame:
+    """``sketches`` with its columns in flat form, named for the documents in the column ``side``."""
     parity = [F.coalesce(F.get("parity", F.lit(k)), F.lit(0)).alias(f"parity{k}_{side}") for k in range(PARITY_BITS // 64)]
-    return rows.join(sketches.select(F.col("id").alias(side), F.coalesce("size", F.lit(0)).alias(f"size_{side}"),
-                                     F.col("sketch").alias(f"sketch_{side}"), *parity), side)
+    return sketches.select(*(F.col(name).alias(side if name == "id" else f"{name}_{side}")
+                             for name in sketches.columns if name != "parity"), *parity)
 
 
 def _sets_may_be_similar() -> Column:
     """Whether sizes and parity bitmaps of the sets a and b leave it open that they are similar.
 
-    Similar sets differ in at most a fixed share of their joint size. Each
-    differing shingle flips one bit of the parity bitmap, so no more bits than
-    that can differ; in large sets flips cancel out, and fewer are expected.
+    Similar sets have a fixed share of their joint size in common, so each
+    must hold that many shingles that occur in other sets at all, and they
+    differ in at most the rest. Each differing shingle flips one bit of the
+    parity bitmap, so no more bits than that can differ; in large sets flips
+    cancel out, and fewer are expected.
     """
     a, b = F.col("size_a"), F.col("size_b")
+    common = F.least("shared_a", "shared_b") * (100 + SIMILAR_PERCENT) >= (a + b) * SIMILAR_PERCENT
     differ = reduce(add, (F.bit_count(F.col(f"parity{k}_a").bitwiseXOR(F.col(f"parity{k}_b")))
                           for k in range(PARITY_BITS // 64)))
     most = (a + b) * ((100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)) + 1e-6
     share = (1 - F.exp(most * (-2 / PARITY_BITS))) / 2
     expected = PARITY_BITS * share + PARITY_SLACK * F.sqrt(PARITY_BITS * share * (1 - share))
-    return ((100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)) & (differ <= most) & (differ <= expected))
+    return common & (differ <= most) & (differ <= expected)
 
 
 def _samples_look_similar() -> Column:
@@ -145,6 +152,23 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.mapInArrow(gather, "id long, shingles binary")
 
 
+def _shared_counts(sets: DataFrame) -> DataFrame:
+    """(id, shared): how many shingles of each set other sets hold, too; without sets that share none."""
+    def spread(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                own = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column(1)]
+                ids = np.repeat(part.column(0).to_numpy(), [len(x) for x in own])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own)), pa.array(ids)], names=["shingle", "id"])
+
+    single = (sets.select("id", "shingles").mapInArrow(spread, "shingle long, id long")
+              .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1")
+              .groupBy("id").agg(F.count("*").alias("single")))
+    sizes = sets.select("id", (F.octet_length("shingles") / 8).cast("long").alias("size"))
+    return sizes.join(single, "id", "left").select("id", (F.col("size") - F.coalesce("single", F.lit(0))).alias("shared"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar on their full sets."""
     def confirm(batches):
@@ -162,6 +186,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(confirm, "a long, b long"))
 
 
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and both sketches leave open."""
+    sided = pairs.join(_on_side(sketches, "a"), "a").join(_on_side(sketches, "b"), "b")
+    return sided.where(_sets_may_be_similar() & _samples_look_similar()).select(*pairs.columns)
+
+
+def _links_to_leaders(members: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) of each document with one leader b of its buckets.
+
+    Buckets whose documents stay apart from their leader get another one, until
+    new leaders link few. ``members`` is (id, bucket, single_share).
+    """
+    found, waiting = None, members
+    while True:
+        leaders = waiting.groupBy("bucket").agg(F.min(F.struct("single_share", "id")).alias("leader"))
+        led = waiting.join(leaders, "bucket").where("id <> leader.id")
+        met = led.groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b")).agg(F.count("*").alias("meetings"))
+        # Each document tries the leader that it meets most often.
+        tried = _likely(met, sketches).groupBy("a").agg(F.max_by("b", F.struct("meetings", -F.col("b"))).alias("b"))
+        links = stored(_confirmed(tried, sets), "links")
+        found = links if found is None else found.unionByName(links)
+        if links.count() <= LEAST_LINKED * met.select("a").distinct().count():
+            return found
+        linked = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
+        waiting = stored(led.select(*members.columns).join(linked, "id", "left_anti"), "buckets")
+
+
+def _links_across_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents of one bucket that are in different groups so far."""
+    rows = members.select("id", "bucket").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "bucket", F.coalesce("root", "id").alias("root"))
+    mixed = (rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+             .where("low < high").select("bucket", F.ceil(F.col("n") / SLICE_ROWS).cast("int").alias("slices")))
+    rows = rows.join(mixed, "bucket")
+    sizes = sketches.drop("sketch")
+    first = (rows.withColumn("slice", F.pmod(F.xxhash64("id"), "slices").cast("int"))
+             .select("bucket", "slice", F.col("id").alias("a"), F.col("root").alias("root_a")).join(_on_side(sizes, "a"), "a"))
+    second = (rows.select("bucket", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+                          F.col("id").alias("b"), F.col("root").alias("root_b")).join(_on_side(sizes, "b"), "b"))
+    near = ((F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.slice") == F.col("other.slice"))
+            & (F.col("root_a") < F.col("root_b")) & _sets_may_be_similar())
+    pairs = first.alias("one").join(second.alias("other"), near).select("a", "b").distinct()
+    return stored(_confirmed(_likely(pairs, sketches), sets), "links")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest doc_id that each row's document is linked with."""
     signed = stored(signatures(docs), "signatures")
@@ -170,39 +239,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"),
              *(F.first(name).alias(name) for name in ("sketch", "parity", "bands"))),
         "distinct-sets")
-    sketches = distinct.select("id", "size", "sketch", "parity")
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
     sets = stored(_full_sets(docs, members.select("id").distinct()), "shingle-sets")
-
-    groups = None  # (node, root) of documents linked so far
-    for turn in range(LEADER_ROUNDS + 1):
-        rows = members.withColumn("root", F.col("id")) if groups is None else (
-            members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .select("id", "bucket", F.coalesce("root", "id").alias("root")))
-        if turn < LEADER_ROUNDS:
-            rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-            leaders = rows.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "id", "root")).alias("leader"))
-            met = rows.join(leaders, "bucket").where("root <> leader.root").select(
-                F.col("id").alias("a"), F.col("leader.id").alias("b"))
-        else:
-            # Buckets in which several groups are left: every pair across them.
-            mixed = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-            left = rows.join(mixed.select("bucket"), "bucket")
-            met = (left.join(left.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root")), "bucket")
-                   .where("root < other_root").select(F.col("id").alias("a"), F.col("other").alias("b")))
-        met = met.groupBy("a", "b").agg(F.count("*").alias("meetings"))
-        pairs = _with_side(_with_side(met, sketches, "a"), sketches, "b").where(
-            _sets_may_be_similar() & _samples_look_similar()).select("a", "b", "meetings")
-        if turn < LEADER_ROUNDS:  # each document tries the leader that it meets most often
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("meetings", -F.col("b"))).alias("b"))
-        links = stored(_confirmed(pairs.select("a", "b"), sets), "links")
-        if groups is not None and links.isEmpty():
-            continue
-        known = links if groups is None else links.unionByName(
-            groups.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        groups = connected_components(known)
+    # A set that shares too few shingles with all others together can't be similar to one of them.
+    sketches = stored(distinct.select("id", "size", "sketch", "parity").join(_shared_counts(sets), "id")
+                      .where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("size")), "sketches")
+    members = stored(members.join(sketches.select("id", (1 - F.col("shared") / F.col("size")).alias("single_share")), "id"),
+                     "buckets")
+
+    links = _links_to_leaders(members, sketches, sets)
+    groups = connected_components(links)
+    further = _links_across_groups(members, groups, sketches, sets)
+    if not further.isEmpty():
+        groups = connected_components(further.unionByName(
+            groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     roots = (distinct.select("set_id", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("set_id", F.coalesce("root", "id").alias("component_id")))

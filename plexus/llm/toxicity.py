@@ -14,7 +14,6 @@ ones. Repeated rows get equal scores. Further columns are ignored.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 from math import log
 from zlib import crc32
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm.common import fitting_sample, held_out, read, with_fields
+from plexus.llm.common import held_out, labelled_texts, read, stored, with_fields
 
 # Labelled documents used for fitting, at most.
 FITTING_ROWS = 8_000
@@ -76,68 +75,111 @@ class ToxicWords:
         return found
 
 
-def _without_copies(texts: list[list[str]]) -> list[set[str]]:
-    """The words of each text; of texts that are nearly the same, mostly one is kept."""
-    kept = {}
-    for words in texts:
-        runs = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
-        kept.setdefault(min(crc32(" ".join(run).encode("utf-8", "replace")) for run in runs), set(words))
-    return list(kept.values())
-
-
-def toxic_parts(toxic: list[list[str]], ordinary: list[list[str]]) -> frozenset[str]:
-    """Parts of words that mark toxic texts, by the log-likelihood ratio of their document counts."""
-    texts = _without_copies(toxic)
-    found = Counter(part for words in texts for part in set().union(*map(word_parts, words)))
-    candidates = {part for part, count in found.items() if count >= LEAST_DOCUMENTS}
-    held: dict[str, set[str]] = {}
-    against = Counter()
-    for words in ordinary:
-        parts = set()
-        for word in set(words):
-            if (own := held.get(word)) is None:
-                own = held[word] = word_parts(word) & candidates
-            parts |= own
-        against.update(parts)
+def _part_counts(texts: DataFrame) -> DataFrame:
+    """(part, toxic, ordinary): the documents of each kind that hold a part of a word."""
+    def count(batches):
+        for batch in batches:
+            counts: dict[str, list[int]] = {}
+            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+                for part in set().union(*map(word_parts, set(words_of(text.as_py())))):
+                    counts.setdefault(part, [0, 0])[0 if toxic else 1] += 1
+                if len(counts) >= MEMORY_WORDS:
+                    yield _count_batch(counts)
+                    counts = {}
+            yield _count_batch(counts)
+
+    return (texts.select("text", "toxic").mapInArrow(count, "part string, toxic long, ordinary long")
+            .groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+
+
+def _count_batch(counts: dict[str, list[int]]) -> pa.RecordBatch:
+    kinds = np.array(list(counts.values()), np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(counts), pa.string()), pa.array(kinds[:, 0]), pa.array(kinds[:, 1])],
+        names=["part", "toxic", "ordinary"])
 
+
+def toxic_parts(texts: DataFrame) -> frozenset[str]:
+    """Parts of words that mark toxic texts, by the log-likelihood ratio of their document counts.
+
+    ``texts`` is (text, toxic). Counts stay in Spark; only the parts that pass are fetched.
+    """
+    counts = stored(_part_counts(texts).where("toxic > 0"), "word-parts")
+    toxic, total = texts.agg(F.count_if("toxic"), F.count("*")).first()
+    ordinary = total - toxic
     # With this limit, less than one of all parts is expected to pass by chance.
-    limit, total = 2 * log(max(2, len(found))), len(texts) + len(ordinary)
+    limit = 2 * log(max(2, counts.count()))
+    a, b = F.col("toxic"), F.col("ordinary")
+    share = (a + b) / total
+    ratio = a * F.log(a / (share * toxic)) + F.when(b > 0, b * F.log(b / (share * ordinary))).otherwise(0)
+    marks = ((a >= LEAST_DOCUMENTS) & (a * ordinary >= LEAST_SHARE * (a * ordinary + b * toxic))
+             & (a >= LEAST_SHARE * (a + b)) & (2 * ratio >= limit))
+    return frozenset(row.part for row in counts.where(marks).select("part").toLocalIterator())
+
+
+def _copy_key(texts: DataFrame) -> DataFrame:
+    """``texts`` with a column ``copy``, mostly equal for texts that are nearly the same."""
+    columns = texts.columns
+    at = columns.index("text")
 
-    def marks(part: str) -> bool:
-        a, b = found[part], against[part]
-        if a * len(ordinary) < LEAST_SHARE * (a * len(ordinary) + b * len(texts)) or a < LEAST_SHARE * (a + b):
-            return False
-        share = (a + b) / total
-        ratio = a * log(a / (share * len(texts))) + (b * log(b / (share * len(ordinary))) if b else 0)
-        return 2 * ratio >= limit
+    def key(batches):
+        for batch in batches:
+            keys = []
+            for text in batch.column(at):
+                words = words_of(text.as_py())
+                runs = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
+                keys.append(min(crc32(" ".join(run).encode("utf-8", "replace")) for run in runs))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], names=[*columns, "copy"])
 
-    return frozenset(filter(marks, candidates))
+    return texts.mapInArrow(key, with_fields(texts.schema, copy="long"))
 
 
-def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
-    """Learn toxic parts of words and scores from labelled texts (text, label 0 or 1).
+def fit_toxicity(sample: DataFrame) -> ToxicityModel:
+    """Learn toxic parts of words and scores from labelled texts (doc_id, text, label 0 or 1).
 
-    Every fourth document only calibrates. Without documents of both kinds the
-    model gives every text the share of toxic ones.
+    About every fourth document only calibrates. Without documents of both
+    kinds the model gives every text the share of toxic ones.
     """
-    texts, toxic = [words_of(text) for text in sample["text"]], sample["label"].to_numpy(int) == 1
-    calibrates = np.arange(len(texts)) % 4 == 0
-    kinds = [[texts[i] for i in np.flatnonzero(~calibrates & kind)] for kind in (toxic, ~toxic)]
+    texts = stored(_copy_key(sample.select(
+        "doc_id", "text", (F.col("label") == 1).alias("toxic"),
+        (F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(4)) == 0).alias("calibrates"))), "labelled-texts")
+    learns = texts.where("NOT calibrates")
+    # Of toxic texts that are nearly the same, mostly one teaches.
+    first = learns.where("toxic").groupBy("copy").agg(F.min("doc_id").alias("doc_id"))
+    teachers = learns.where("NOT toxic").unionByName(learns.join(F.broadcast(first), ["copy", "doc_id"], "left_semi")
+                                                     .where("toxic").select(*learns.columns))
+    kinds = teachers.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not all(kinds):
-        return ToxicityModel(frozenset(), (float(toxic.mean()) if len(toxic) else 0.0,) * (MOST_WORDS + 1))
-    parts = toxic_parts(*kinds)
-    counter = ToxicWords(parts)
-    counts = np.array([min(MOST_WORDS, counter.count(set(words))) for words in texts])
+        share = texts.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+        return ToxicityModel(frozenset(), (float(share or 0.0),) * (MOST_WORDS + 1))
+    parts = toxic_parts(teachers)
+
+    def count(batches):
+        counter = ToxicWords(parts)
+        for batch in batches:
+            found = [min(MOST_WORDS, counter.count(set(words_of(text.as_py())))) for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *batch.columns[1:]],
+                                             names=["words", "toxic", "calibrates"])
+
+    judged = (texts.select("text", "toxic", "calibrates").mapInArrow(count, "words int, toxic boolean, calibrates boolean")
+              .groupBy("words", "toxic", "calibrates").count().toPandas())
+    return ToxicityModel(parts, _scores(judged))
+
+
+def _scores(judged: pd.DataFrame) -> tuple[float, ...]:
+    """Share of toxic documents by number of toxic words; ``judged`` is (words, toxic, calibrates, count)."""
+    prior = judged["count"][judged.toxic].sum() / judged["count"].sum()
     # Few calibration documents would leave the counts without a score.
-    judged = calibrates if (calibrates & toxic).sum() >= 50 else np.ones(len(counts), bool)
+    if judged["count"][judged.toxic & judged.calibrates].sum() >= 50:
+        judged = judged[judged.calibrates]
 
-    def share(chosen: np.ndarray, prior: float) -> float:
-        return float((toxic[judged & chosen].sum() + prior) / ((judged & chosen).sum() + 1))
+    def share(chosen: pd.Series, expected: float) -> float:
+        return float((judged["count"][chosen & judged.toxic].sum() + expected) / (judged["count"][chosen].sum() + 1))
 
     # Rare counts lean on the share among all texts with toxic words.
-    worded = share(counts > 0, toxic.mean())
-    scores = [share(counts == k, worded if k else toxic.mean()) for k in range(MOST_WORDS + 1)]
-    return ToxicityModel(parts, tuple(np.maximum.accumulate(scores).tolist()))
+    worded = share(judged.words > 0, prior)
+    scores = [share(judged.words == k, worded if k else prior) for k in range(MOST_WORDS + 1)]
+    return tuple(np.maximum.accumulate(scores).tolist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -160,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = FITTING_ROWS) -> ToxicityModel:
     """A model of the labelled documents outside the held-out third; ``labels`` is (doc_id, toxic)."""
     known = labels.where(~held_out(F.col("doc_id"), 3, 1)).select("doc_id", F.col("toxic").alias("label"))
-    return fit_toxicity(fitting_sample(docs, known, rows))
+    return fit_toxicity(labelled_texts(docs, known, rows))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,15 +36,16 @@ def test_toxicity_of_held_out_documents(spark, sf_mid):
     labels = spark.read.parquet(table_path(sf_mid, "labels"))
     judged = found.join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted"), F.avg("score"))
     shares = {r[0]: r[1:] for r in judged.collect()}
-    assert shares[0][0] < 0.05 and shares[1][1] > shares[0][1] + 0.3
+    assert shares[0][0] < 0.02 and shares[1][0] > 0.7 and shares[1][1] > shares[0][1] + 0.3
 
 
-def test_toxicity_of_inflected_words():
+def test_toxicity_of_inflected_words(spark):
     # Made-up insults: one stem, with another ending in every text.
     endings = [a + b for a in "aeiou" for b in "bdfgklmnprst"]
     toxic = [f"{a} said that zwork{end} about it" for a, end in zip(endings, endings)]
     plain = [f"{a} said that {end}work about it" for a in endings for end in endings[:5]]
-    model = toxicity.fit_toxicity(pd.DataFrame({"text": toxic + plain, "label": [1] * len(toxic) + [0] * len(plain)}))
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate(toxic + plain)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
     counter = toxicity.ToxicWords(model.parts)
     found = [model.scores[counter.count(set(toxicity.words_of(text)))] for text in ("you Zworkheit", "you work", "")]
     assert found[0] >= toxicity.TOXIC_SCORE > 0.1 > max(found[1:])
