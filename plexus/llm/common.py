@@ -33,6 +33,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A column name that ``df`` does not have."""
+    taken = {name.lower() for name in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the held-out fold of its id's checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm.common import ASCII_UPPER, read
+from plexus.llm.common import ASCII_UPPER, read, unused_name
 
 WINDOW_WORDS = 10
 # Windows whose hashes are sent to every executor, at most (about 100 bytes each).
@@ -62,15 +62,16 @@ def mark_passages(docs: DataFrame, items: DataFrame, words: int = WINDOW_WORDS)
             .select("_doc", F.struct((F.col("at") % F.col("_n") + 1).alias("start"), "size", "window", "item_ids").alias("hit"))
             .groupBy("_doc").agg(F.collect_set("hit").alias("_hits")))
 
-    joined = (docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-              .withColumn("_words", words_of(F.col("text")))
-              .withColumn("_hits", F.filter(F.coalesce("_hits", F.array()), lambda hit: (
-                  F.slice("_words", hit["start"], hit["size"]) == hit["window"]))))
+    holder, own, found = (unused_name(docs, stem) for stem in ("_doc", "_words", "_hits"))
+    joined = (docs.join(hits.toDF(holder, found), F.col("doc_id").eqNullSafe(F.col(holder)), "left")
+              .withColumn(own, words_of(F.col("text")))
+              .withColumn(found, F.filter(F.coalesce(found, F.array()), lambda hit: (
+                  F.slice(own, hit["start"], hit["size"]) == hit["window"]))))
     return joined.select(
-        *(docs[name] for name in docs.columns), F.size("_words").cast("long").alias("n_words"),
-        F.array_distinct(F.flatten(F.transform("_hits", lambda hit: F.sequence(
+        *(docs[name] for name in docs.columns), F.size(own).cast("long").alias("n_words"),
+        F.array_distinct(F.flatten(F.transform(found, lambda hit: F.sequence(
             hit["start"], hit["start"] + hit["size"] - 1)))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten("_hits.item_ids"))).alias("hit_items"))
+        F.array_sort(F.array_distinct(F.flatten(F.col(found)["item_ids"]))).alias("hit_items"))
 
 
 def remove_passages(marked: DataFrame) -> DataFrame:
@@ -78,12 +79,13 @@ def remove_passages(marked: DataFrame) -> DataFrame:
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     found, between = F.regexp_extract_all("text", F.lit(word), F.lit(0)), F.split("text", word)
     kept = F.array_except(F.sequence(F.lit(1), F.col("n_words").cast("int")), F.col("hit_words"))
+    words, gaps = unused_name(marked, "_found"), unused_name(marked, "_between")
     cut = marked.withColumns({
-        "_found": F.when(F.size("hit_words") > 0, found), "_between": F.when(F.size("hit_words") > 0, between)})
-    text = F.concat(F.get("_between", F.lit(0)), F.array_join(F.transform(
-        kept, lambda at: F.concat(F.get("_found", at - 1), F.get("_between", at))), ""))
+        words: F.when(F.size("hit_words") > 0, found), gaps: F.when(F.size("hit_words") > 0, between)})
+    text = F.concat(F.get(gaps, F.lit(0)), F.array_join(F.transform(
+        kept, lambda at: F.concat(F.get(words, at - 1), F.get(gaps, at))), ""))
     return cut.withColumn("text", F.when(F.size("hit_words") > 0, text).otherwise(F.col("text"))).drop(
-        "_found", "_between", "n_words", "hit_words", "hit_items")
+        words, gaps, "n_words", "hit_words", "hit_items")
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ get equal predictions. Further columns are ignored.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -123,10 +122,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     at = columns.index("text")
 
     def identify(batches):
-        names, letter = np.array([*model.languages, UNDETERMINED]), re.compile(r"[^\W\d_]")
+        names = np.array([*model.languages, UNDETERMINED])
         for batch in batches:
             scores = _softmax(model.sharpness * (mean_logits(batch.column(at), model.logits) + model.bias))
-            known = np.array([bool(letter.search(text.as_py() or "")) for text in batch.column(at)], bool)
+            known = np.array([any(map(str.isalpha, text.as_py() or "")) for text in batch.column(at)], bool)
             best = np.where(known, scores.argmax(1), len(names) - 1)
             score = np.where(known, scores.max(1), 0.0)
             yield pa.RecordBatch.from_arrays(

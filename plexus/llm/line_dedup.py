@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm.common import ASCII_SPACE, read, stored, with_fields
+from plexus.llm.common import ASCII_SPACE, read, stored, with_fields, unused_name
 from plexus.llm.cuckoo import CuckooFilter
 
 MIN_DOCS = 3
@@ -190,8 +190,9 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and new columns n_lines and n_dropped."""
     docs = docs.drop("n_lines", "n_dropped")
     columns = docs.columns
-    drops = repeated_lines(index).select(F.col("doc_id").alias("_holder"), F.col("keys").alias("_drop"))
-    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("_holder")), "left").drop("_holder")
+    holder = unused_name(docs, "_holder")
+    drops = repeated_lines(index).toDF(holder, unused_name(docs, "_drop"))
+    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col(holder)), "left").drop(holder)
     at, min_chars = columns.index("text"), index.min_chars
 
     def clean(batches):

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.llm.common import WordHasher, blocks, mix, read, stored
+from plexus.llm.common import WordHasher, blocks, mix, read, stored, unused_name
 from plexus.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -265,8 +265,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_first_of_groups(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that are linked with one of a smaller doc_id."""
-    repeats = near_duplicate_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias("_repeat"))
-    return docs.join(repeats, F.col("doc_id") == F.col("_repeat"), "left_anti")
+    repeat = unused_name(docs, "_repeat")
+    repeats = near_duplicate_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias(repeat))
+    return docs.join(repeats, F.col("doc_id") == F.col(repeat), "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ score it finds there is passed on as the bound for all others.
 
 Null vectors and vectors with null or non-finite components take no part. A
 query is compared with vectors of its own length only, and never with rows of
-its own id. Ties go to the smaller id.
+its own id. Ties go to the smaller id. Queries that share an id are one query, by
+the smallest vector; other rows that share an id are separate neighbours.
 """
 
 from __future__ import annotations
@@ -121,6 +122,8 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """(query_id, rank, vec_id, score) for every query; both tables are (id, vector of integers)."""
+    key, vector = queries.columns
+    queries = queries.groupBy(key).agg(F.min(vector).alias(vector))
     shards = 1 + vectors.count() // SHARD_ROWS
     blocks = 1 + queries.count() // BLOCK_QUERIES
 
