@@ -28,8 +28,10 @@ def word_tokens(text: Column) -> Column:
 def strict_json(text: Column) -> Column:
     """A variant of the one JSON value that ``text`` holds; null if anything follows it.
 
-    The parser ignores what follows the first value, but not inside an array.
+    The parser ignores what follows the first value, but not inside an array or
+    object. Text can close one of them early, but not both.
     """
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(),
+    return F.when(member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull(),
                   F.try_variant_get(listed, "$[0]", "variant"))
