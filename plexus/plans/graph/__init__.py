@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from plexus.functions.lists import format_list
 from plexus.operators import graph as G
 from plexus.operators import profiles as P
+from plexus.operators.recommend import recommend_friends
 from plexus.sinks.reports import tab_line, text_field, write_report, write_table
 from plexus.sources.tables import read_table
 from plexus.sources.text_layouts import read_input
@@ -192,6 +193,12 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.triangle_count(G.friend_pairs(_lists(spark, data_dir)))
 
 
+def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People each user may know: the ten non-friends with most common friends."""
+    lists = _lists(spark, data_dir)
+    return recommend_friends(lists, G.friend_pairs(lists), TOP_K)
+
+
 def mutual_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many friend pairs have each number of common friends."""
     return mutual_count_histogram_of(_lists(spark, data_dir))

@@ -164,3 +164,17 @@ FRIENDS_WITHOUT_PROFILE_SQL = f"""WITH {CLEAN_LISTS_CTE}, {VALID_PROFILES_CTE}
 SELECT friend_id AS user_id, count(DISTINCT user_id) AS n_listing_users
 FROM entries WHERE friend_id NOT IN (SELECT user_id FROM valid)
 GROUP BY friend_id"""
+
+FRIEND_RECOMMENDATIONS_SQL = f"""
+WITH {CLEAN_LISTS_CTE},
+shared AS (
+    SELECT a.user_id, b.user_id AS candidate_id, CAST(count(*) AS INTEGER) AS n_mutual
+    FROM entries a JOIN entries b ON a.friend_id = b.friend_id AND a.user_id <> b.user_id
+    GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_mutual DESC, candidate_id) AS INTEGER) AS rec_rank,
+       candidate_id, n_mutual
+FROM shared s
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.user_a = least(s.user_id, s.candidate_id)
+                                          AND p.user_b = greatest(s.user_id, s.candidate_id))
+QUALIFY rec_rank <= 10"""

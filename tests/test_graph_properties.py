@@ -70,3 +70,24 @@ def test_symmetric_law(spark):
     pairs = G.friend_pairs(clean)
     total = sum(r.n_mutual for r in G.mutual_friend_counts(pairs, clean).collect())
     assert total == 3 * G.triangle_count(pairs).first().n_triangles
+
+
+def test_recommendations_through_hubs(spark):
+    """Many hubs of all sizes against counting every pair of lists."""
+    import random
+
+    from plexus.operators.graph import friend_pairs
+    from plexus.operators.recommend import recommend_friends
+
+    draw = random.Random(3)
+    lists = {u: sorted({f for f in range(12) if draw.random() < 0.4 / (1 + f % 5)} | set(draw.sample(range(150), draw.choice([0, 0, 2, 4])))
+                       - {u}) for u in range(150)}
+    lists = {u: [f for f in friends if f != u] for u, friends in lists.items()}
+    expected = []
+    for u, own in lists.items():
+        scores = sorted((-len(set(own) & set(other)), v) for v, other in lists.items()
+                        if v != u and v not in own and u not in other and set(own) & set(other))
+        expected += [(u, rank, v, -n) for rank, (n, v) in enumerate(scores[:3], 1)]
+    table = spark.createDataFrame(list(lists.items()), "user_id long, friends array<long>").cache()
+    for listers in (10, 1_000):
+        assert sorted(map(tuple, recommend_friends(table, friend_pairs(table), 3, listers).collect())) == expected
