@@ -133,3 +133,30 @@ def matrix_shape(docs: DataFrame, min_df: int) -> tuple[int, int]:
     """(documents, kept terms) of the document-by-term matrix; two counts."""
     n_terms = document_frequency(raw_term_counts(docs), min_df).count()
     return docs.count(), n_terms
+
+
+def class_keywords(articles: DataFrame, k: int, min_df: int) -> DataFrame:
+    """(category, word_rank, word, n_in, n_out, score): the k words most typical of each category.
+
+    The score is the chi-square statistic of documents in or outside the
+    category that hold the word or not. Only words that are more frequent inside
+    and that ``min_df`` documents hold take part; repeats within a document
+    don't count. Articles without text or category are left out.
+    """
+    known = articles.where(F.col("text").isNotNull() & F.col("category").isNotNull())
+    sizes = known.groupBy("category").agg(F.count("*").alias("size"))
+    total = sizes.agg(F.sum("size").alias("n"))
+    words = known.select("category", F.array_distinct(word_tokens(clean_text(F.col("text")))).alias("words"))
+    held = (words.select("category", F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
+            .groupBy("category", "word").agg(F.count("*").alias("a")))
+    frequent = held.groupBy("word").agg(F.sum("a").alias("df")).where(F.col("df") >= min_df)
+    # One row for each category, and one for the total.
+    cells = (held.join(frequent, "word").join(F.broadcast(sizes.join(F.broadcast(total))), "category")
+             .withColumn("b", F.col("df") - F.col("a")).withColumn("c", F.col("size") - F.col("a"))
+             .withColumn("d", F.col("n") - F.col("size") - F.col("b"))
+             .withColumn("apart", F.col("a") * F.col("d") - F.col("b") * F.col("c")).where("apart > 0"))
+    n, apart, a, b, c, d = (F.col(name).cast("double") for name in ("n", "apart", "a", "b", "c", "d"))
+    order = Window.partitionBy("category").orderBy(F.desc("score"), "word")
+    return (cells.withColumn("score", n * apart * apart / ((a + b) * (c + d) * (a + c) * (b + d)))
+            .withColumn("word_rank", F.row_number().over(order)).where(F.col("word_rank") <= k)
+            .select("category", "word_rank", "word", F.col("a").alias("n_in"), F.col("b").alias("n_out"), "score"))

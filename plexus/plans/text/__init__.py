@@ -21,6 +21,8 @@ SAMPLE_SEED = 0
 SAMPLE_SIZE = 10
 FOLDS = 5
 SUBLINEAR_MIN_DF = 5
+KEYWORDS = 10
+KEYWORD_MIN_DF = 5
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,11 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_codes(labelled, "category", "doc_id").orderBy("code")
 
 
+def section_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best tell each news section from the others."""
+    return X.class_keywords(_articles(spark, data_dir), KEYWORDS, KEYWORD_MIN_DF)
+
+
 def sample_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded sample of ten articles, the same for the same table and seed."""
     return S.seeded_sample(_articles(spark, data_dir), "doc_id", SAMPLE_SIZE, SAMPLE_SEED)

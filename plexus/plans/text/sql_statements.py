@@ -50,3 +50,25 @@ raw AS (
     FROM counts c JOIN dfs d ON d.term = c.term, ndocs
 )
 SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight FROM raw"""
+
+SECTION_KEYWORDS_SQL = r"""
+WITH docs AS (
+    SELECT category, list_distinct(regexp_extract_all(lower(regexp_replace(text, '[\r\n0-9"'']', '', 'g')),
+                                                      '[\p{L}\p{N}_]{2,}')) AS words
+    FROM articles WHERE text IS NOT NULL AND category IS NOT NULL
+),
+sizes AS (SELECT category, count(*) AS size, sum(count(*)) OVER () AS n FROM docs GROUP BY category),
+held AS (SELECT category, word, count(*) AS a FROM (SELECT category, unnest(words) AS word FROM docs) GROUP BY ALL),
+cells AS (
+    SELECT category, word, n, a, df - a AS b, size - a AS c, n - size - (df - a) AS d
+    FROM (SELECT *, sum(a) OVER (PARTITION BY word) AS df FROM held) JOIN sizes USING (category)
+    WHERE df >= 5
+),
+scored AS (
+    SELECT category, word, a, b, n::DOUBLE * (a * d - b * c)::DOUBLE * (a * d - b * c)::DOUBLE
+           / ((a + b)::DOUBLE * (c + d)::DOUBLE * (a + c)::DOUBLE * (b + d)::DOUBLE) AS score
+    FROM cells WHERE a * d > b * c
+)
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS INTEGER) AS word_rank,
+       word, CAST(a AS BIGINT) AS n_in, CAST(b AS BIGINT) AS n_out, score
+FROM scored QUALIFY word_rank <= 10"""

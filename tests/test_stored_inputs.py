@@ -55,12 +55,13 @@ def test_archive_keeps_odd_texts(spark, scratch_dir):
 def test_text_after_a_json_value_is_quarantined(spark):
     # Made-up messages and responses, some with trailing garbage.
     decoded, rejected = split_messages(_messages(
-        spark, "news-feed-json", ['"0||H||B"', ' "0||H||B" ', '"0||H||B" trailing', '"0||H||B", "x"', '"a" ]']))
-    assert (decoded.count(), rejected.count()) == (2, 3)
-    bodies = ['{"response": {}}', '{"response": {}} garbage', '{"response": {}}}', '{"a": 1}, {"b": 2}', '[1]']
+        spark, "news-feed-json", ['"0||H||B"', ' "0||H||B" ', '"0||H||B" trailing', '"0||H||B", "x"', '"0||H||B" ]',
+                                  '"0||H||B"], "x"', '"0||H||B"}', '"0||H||B", "v": "0||H||B"']))
+    assert (decoded.count(), rejected.count()) == (2, 6)
+    bodies = ['{"response": {}}', '{"response": {}} garbage', '{"response": {}}}', '{"a": 1}, {"b": 2}', '[1]', '{"response": {}}], garbage']
     responses = spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string").withColumn(
         "fetched_at", F.lit("2020-01-01").cast("timestamp"))
-    assert sorted(r.response_id for r in split_feed(responses)[1].collect()) == [1, 2, 3, 4]
+    assert sorted(r.response_id for r in split_feed(responses)[1].collect()) == [1, 2, 3, 4, 5]
 
 
 def test_article_table_after_an_interrupted_merge(spark, sf_mid, scratch_dir):

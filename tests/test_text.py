@@ -20,6 +20,7 @@ CASES = [
     ("label_dictionary", sql.LABEL_DICTIONARY_SQL, True),
     ("tokenize_articles", sql.TOKENIZE_ARTICLES_SQL, False),
     ("article_ngrams", sql.ARTICLE_NGRAMS_SQL, False),
+    ("section_keywords", sql.SECTION_KEYWORDS_SQL, False),
     ("term_counts", sql.TERM_COUNTS_SQL, False),
     ("term_document_frequency", sql.TERM_DOCUMENT_FREQUENCY_SQL, False),
     ("tfidf_weights", sql.TFIDF_WEIGHTS_SQL, False),
