@@ -85,7 +85,7 @@ class TextEncoder:
             return np.zeros(0, np.uint32)
         places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         if self.places.new:
-            for found in self.tokenizer.encode_batch(self.places.new, add_special_tokens=False):
+            for found in self.tokenizer.encode_batch_fast(self.places.new, add_special_tokens=False):
                 self.ids.extend(found.ids)
                 self.ends.append(len(self.ids))
             self.places.new.clear()
