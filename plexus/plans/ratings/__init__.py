@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plexus.operators import ratings as R
+from plexus.operators.recommend_items import recommend_items
 from plexus.sources.tables import read_table
 from plexus.sources.text_layouts import read_input
 
@@ -22,6 +23,7 @@ RANK = 8
 REG = 0.1
 ITERATIONS = 10
 SEED = 1
+RECOMMENDED = 10
 # Candidates in listed order: rank, then regularisation, then iterations.
 CANDIDATES = [(rank, reg, iters) for rank in (8, 12) for reg in (0.1, 10.0) for iters in (10, 20)]
 
@@ -70,6 +72,13 @@ def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.predict(model, test).select("user_id", "item_id", "ts", "rating", "prediction")
 
 
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user of the training split, the ten unrated items with the highest predicted rating."""
+    rows = R.split_ratings(R.validate_ratings(_ratings(spark, data_dir))[0])
+    train = rows.where(F.col("split") == "train")
+    return recommend_items(R.fit_als(train, RANK, REG, ITERATIONS, SEED), train, RECOMMENDED)
+
+
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: ratings in each split and the mean training rating (cold-start view)."""
     rows = R.rated(_ratings(spark, data_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plexus.operators import related
 from plexus.operators import splits as S
 from plexus.operators import text as X
 from plexus.operators.news import label_codes
@@ -21,6 +22,7 @@ SAMPLE_SEED = 0
 SAMPLE_SIZE = 10
 FOLDS = 5
 SUBLINEAR_MIN_DF = 5
+RELATED = 10
 KEYWORDS = 10
 KEYWORD_MIN_DF = 5
 
@@ -105,6 +107,11 @@ def sublinear_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.tfidf(docs, docs.count(), min_df=SUBLINEAR_MIN_DF, sublinear=True)
 
 
+def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten articles most similar to each article in wording."""
+    return related.related_articles(_articles(spark, data_dir), sublinear_tfidf_weights(spark, data_dir), RELATED)
+
+
 def sublinear_matrix_shape(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     """(documents, kept terms) of the model-comparison feature matrix."""
     docs = sublinear_documents(_articles(spark, data_dir), X.english_stop_words(spark))
