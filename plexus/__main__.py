@@ -35,6 +35,11 @@ def _jobs():
                          a.checkpoint, available_now=not a.continuous)
         return {"archive": a.archive}
 
+    def replay(spark, a):
+        news.run_replay(spark, topic(a.topic, a.topic_name), a.layout, a.start, a.output, a.quarantine, a.checkpoint,
+                        available_now=not a.continuous)
+        return {"messages": a.output}
+
     def count(spark, a):
         news.run_message_count(spark, topic(a.topic, a.topic_name), a.count_path, a.checkpoint,
                                available_now=not a.continuous)
@@ -91,6 +96,7 @@ def _jobs():
         "validate-images": (["images", "output"], images.run_validate_images),
         "publish-feed": (["responses", "topic", "codes"], publish),
         "archive-messages": (["topic", "archive", "quarantine", "checkpoint"], archive),
+        "replay-topic": (["topic", "output", "quarantine", "checkpoint"], replay),
         "article-classifier": (["archive"], classifier),
         "classify-stream": (["model", "topic", "output", "quarantine", "checkpoint"], classify),
         "compare-models": (["archive"], compare),
@@ -111,7 +117,10 @@ def main(argv: list[str] | None = None) -> int:
         if name == "publish-feed":
             p.add_argument("--topic-name", default="news-feed")
             p.add_argument("--layout", choices=["plain", "json"], default="plain")
-        if name in ("archive-messages", "message-count", "classify-stream"):
+        if name == "replay-topic":
+            p.add_argument("--layout", choices=["plain", "json"], default="plain")
+            p.add_argument("--start", type=int, default=0, help="first offset to read in each partition")
+        if name in ("replay-topic", "archive-messages", "message-count", "classify-stream"):
             p.add_argument("--topic-name", default="news-feed")
             p.add_argument("--continuous", action="store_true",
                            help="keep consuming instead of stopping when caught up")
@@ -121,7 +130,7 @@ def main(argv: list[str] | None = None) -> int:
     ns = parser.parse_args(argv)
     spark = build_session(ns.master, app_name=f"plexus-{ns.job}")
     names, func = jobs[ns.job]
-    if ns.job in {"publish-feed", "archive-messages", "message-count", "article-classifier",
+    if ns.job in {"publish-feed", "replay-topic", "archive-messages", "message-count", "article-classifier",
                   "classify-stream", "compare-models", "tune-als", "digit-network"}:
         result = func(spark, ns)
     else:

@@ -17,10 +17,13 @@ from plexus.sinks.article_table import ArticleTable
 from plexus.sinks.reports import write_table
 from plexus.sources.feed import ARTICLE_COLUMNS, split_feed
 from plexus.sources.tables import SCHEMAS, read_table, table_path
-from plexus.streaming.archive import (await_all, read_archive, start_archive,
-                                      start_message_count)
+from plexus.streaming.archive import (await_all, read_archive, read_hourly_counts, start_archive,
+                                      start_hourly_counts, start_message_count, start_replay)
 from plexus.streaming.topics import FolderTopic, table_stream
 
+# Where a replay begins when nothing else is asked for.
+REPLAY_START = 10
+
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_feed(read_table(spark, data_dir, "feed_responses"))[0]
@@ -72,6 +75,23 @@ def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/count")
 
 
+def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the plain topic again from offset 10 of each partition; return the decoded messages."""
+    run = run_folder(spark, "replay_topic")
+    stream = table_stream(spark, table_path(data_dir, "messages"))
+    await_all(start_replay(stream, N.PLAIN_TOPIC, "plain", REPLAY_START, f"{run}/messages", f"{run}/quarantine",
+                           f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/messages")
+
+
+def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages table into counts by topic and hour of sending; return the final counts."""
+    run = run_folder(spark, "hourly_message_counts")
+    stream = table_stream(spark, table_path(data_dir, "messages"))
+    await_all([start_hourly_counts(stream, f"{run}/counts", f"{run}/checkpoint")])
+    return read_hourly_counts(spark, f"{run}/counts")
+
+
 def section_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned articles per section and UTC publication day (occurrences counted).
 
@@ -158,6 +178,16 @@ def run_message_count(spark: SparkSession, topic, count_path: str, checkpoint: s
     return query
 
 
+def run_replay(spark: SparkSession, topic, layout: str, start: int, output: str, quarantine: str,
+               checkpoint: str, available_now: bool = True):
+    """Decode ``topic`` again from offset ``start`` in the stated layout."""
+    queries = start_replay(topic.subscribe(spark), topic.name, layout, start, output, quarantine, checkpoint,
+                           available_now)
+    if available_now:
+        await_all(queries)
+    return queries
+
+
 def run_merge_feed(spark: SparkSession, responses_path: str, table_path: str) -> int:
     """Upsert saved responses into the article table at ``table_path``; returns its version."""
     responses = spark.read.schema(SCHEMAS["feed_responses"]).parquet(responses_path)

@@ -80,6 +80,15 @@ ARCHIVE_MESSAGES_SQL = f"WITH {DECODE_CTE} SELECT text, category FROM decoded"
 
 MESSAGE_COUNT_SQL = "SELECT count(*) AS n_messages FROM messages"
 
+REPLAY_TOPIC_SQL = f"""WITH {DECODE_CTE}
+SELECT partition_id, msg_offset, category, text FROM decoded WHERE topic = 'news-feed' AND msg_offset >= 10"""
+
+HOURLY_MESSAGE_COUNTS_SQL = f"""WITH {DECODE_CTE}
+SELECT m.topic, date_trunc('hour', m.sent_at) AS hour_start, count(*) AS n_messages,
+       count(*) - count(d.topic) AS n_undecodable
+FROM messages m LEFT JOIN decoded d USING (topic, partition_id, msg_offset)
+GROUP BY ALL"""
+
 SECTION_TREND_SQL = f"""WITH {FEED_ARTICLES_CTE}
 SELECT section, CAST(published_at AS DATE) AS day, count(*) AS n_articles
 FROM articles WHERE section IS NOT NULL AND published_at IS NOT NULL
