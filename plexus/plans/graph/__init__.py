@@ -20,7 +20,7 @@ from plexus.operators import profiles as P
 from plexus.operators.recommend import recommend_friends
 from plexus.sinks.reports import tab_line, text_field, write_report, write_table
 from plexus.sources.tables import read_table
-from plexus.sources.text_layouts import read_input
+from plexus.sources.text_layouts import read_input, with_malformed_lines
 
 AS_OF = dt.date(2023, 1, 1)
 TOP_K = 10
@@ -303,13 +303,13 @@ def run_lowest_mean_friend_age(spark: SparkSession, friends_path: str, profiles_
     valid, quarantined = P.split_profiles(raw)
     result = P.lowest_mean_friend_age(lists, valid, as_of, k)
     write_report(lowest_mean_friend_age_lines(result).coalesce(1), output)
-    write_table(quarantined, f"{output}_quarantine")
+    write_table(with_malformed_lines(quarantined, profiles_path, "profiles"), f"{output}_quarantine")
 
 
 def run_clean_profiles(spark: SparkSession, profiles_path: str, output: str) -> dict:
-    """Write valid typed profiles and the quarantined rows; return the counts."""
+    """Write valid typed profiles, and the incomplete rows and malformed lines with their reason; return the counts."""
     valid, quarantined = P.split_profiles(read_input(spark, profiles_path, "profiles"))
     write_table(valid, f"{output}/profiles")
-    write_table(quarantined, f"{output}/quarantine")
+    write_table(with_malformed_lines(quarantined, profiles_path, "profiles"), f"{output}/quarantine")
     return {"n_valid": spark.read.parquet(f"{output}/profiles").count(),
             "n_quarantined": spark.read.parquet(f"{output}/quarantine").count()}

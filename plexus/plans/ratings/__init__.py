@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from plexus.operators import ratings as R
 from plexus.operators.recommend_items import recommend_items
 from plexus.sources.tables import read_table
-from plexus.sources.text_layouts import read_input
+from plexus.sources.text_layouts import read_input, with_malformed_lines
 
 RANK = 8
 REG = 0.1
@@ -120,10 +120,10 @@ def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_ratings(spark: SparkSession, ratings_path: str, output: str) -> dict:
-    """Write usable ratings and the quarantined rows with their reason."""
+    """Write usable ratings, and the unusable rows and malformed lines with their reason."""
     valid, quarantine = R.validate_ratings(read_input(spark, ratings_path, "ratings"))
     valid.write.parquet(f"{output}/ratings")
-    quarantine.write.parquet(f"{output}/quarantine")
+    with_malformed_lines(quarantine, ratings_path, "ratings").write.parquet(f"{output}/quarantine")
     return {"n_quarantined": spark.read.parquet(f"{output}/quarantine").count()}
 
 

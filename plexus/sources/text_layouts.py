@@ -6,7 +6,8 @@
 
 Every reader returns the same columns and types as the matching Parquet table
 in ``plexus.sources.tables``. Lines with the wrong number of fields are
-dropped here (they are malformed records, not data).
+malformed records, not data: readers leave them out, and ``parse_lines`` gives
+each its reason, so that jobs can keep them in a quarantine.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plexus.sources.tables import PROFILE_FIELDS, SCHEMAS, holds_parquet, read_table
+from plexus.sources.tables import SCHEMAS, holds_parquet, read_table
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -30,44 +31,58 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
             .where(F.col("user_id").isNotNull()))
 
 
-def read_profiles_text(spark: SparkSession, path: str) -> DataFrame:
-    """Ten comma-separated fields per line; short lines get null trailing fields."""
-    parts = F.split(F.col("value"), ",")
-    cols = [_field(parts, 0).try_cast("bigint").alias("user_id")]
-    cols += [_field(parts, i).alias(name) for i, name in enumerate(PROFILE_FIELDS) if i > 0]
-    return (spark.read.text(path)
-            .where(F.size(parts) <= len(PROFILE_FIELDS))
-            .select(*cols)
-            .where(F.col("user_id").isNotNull()))
-
+def parse_lines(lines: DataFrame, name: str) -> DataFrame:
+    """The fields of table ``name`` in each line, the ``line`` itself and the ``reason`` if it is malformed.
 
-def _read_double_colon(spark: SparkSession, path: str, name: str) -> DataFrame:
-    schema = SCHEMAS[name]
-    parts = F.split(F.col("value"), "::")
-    cols = []
-    for i, field in enumerate(schema.fields):
-        raw = _field(parts, i)
-        cols.append((raw if field.dataType.simpleString() == "string"
-                     else raw.try_cast(field.dataType)).alias(field.name))
-    out = (spark.read.text(path)
-           .where(F.size(parts) == len(schema.fields))
-           .select(*cols))
-    for field in schema.fields:
+    ``lines`` has one column, ``value``. Empty fields count, also at the end. A
+    line with the right number of fields is malformed if one that the table
+    needs is not of its type.
+    """
+    fields = SCHEMAS[name].fields
+    parts = F.split(F.col("value"), "," if name == "profiles" else "::")
+    typed = [(_field(parts, i) if field.dataType.simpleString() == "string"
+              else _field(parts, i).try_cast(field.dataType)).alias(field.name) for i, field in enumerate(fields)]
+    unreadable = F.lit(False)
+    for field in fields:
         if not field.nullable:
-            out = out.where(F.col(field.name).isNotNull())
-    return out
+            unreadable = unreadable | F.col(field.name).isNull()
+    reason = (F.when(F.col("_n") < len(fields), F.lit("too few fields"))
+              .when(F.col("_n") > len(fields), F.lit("too many fields"))
+              .when(unreadable, F.lit("invalid value")))
+    return (lines.select(*typed, F.col("value").alias("line"), F.size(parts).alias("_n"))
+            .withColumn("reason", reason).drop("_n"))
+
+
+def with_malformed_lines(quarantined: DataFrame, path: str, name: str) -> DataFrame:
+    """``quarantined`` rows of an input of table ``name``, and the lines that its reader left out.
+
+    Those have their text in ``line`` and no other column than ``reason``.
+    """
+    spark = quarantined.sparkSession
+    if _is_parquet(spark, path):
+        return quarantined
+    malformed = parse_lines(spark.read.text(path), name).where("reason is not null").select("line", "reason")
+    return quarantined.unionByName(malformed, allowMissingColumns=True)
+
+
+def _well_formed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return parse_lines(spark.read.text(path), name).where("reason is null").drop("line", "reason")
+
+
+def read_profiles_text(spark: SparkSession, path: str) -> DataFrame:
+    return _well_formed(spark, path, "profiles")
 
 
 def read_businesses_text(spark: SparkSession, path: str) -> DataFrame:
-    return _read_double_colon(spark, path, "businesses")
+    return _well_formed(spark, path, "businesses")
 
 
 def read_reviews_text(spark: SparkSession, path: str) -> DataFrame:
-    return _read_double_colon(spark, path, "reviews")
+    return _well_formed(spark, path, "reviews")
 
 
 def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:
-    return _read_double_colon(spark, path, "ratings")
+    return _well_formed(spark, path, "ratings")
 
 
 TEXT_READERS = {
@@ -79,13 +94,17 @@ TEXT_READERS = {
 }
 
 
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet") or holds_parquet(spark, path)
+
+
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one input of a job from a Parquet file/folder or a text file/folder.
 
     Paths ending in ``.parquet`` (or folders of Parquet parts) are read with the
     explicit Parquet schema; anything else is read as the table's text layout.
     """
-    if path.rstrip("/").endswith(".parquet") or holds_parquet(spark, path):
+    if _is_parquet(spark, path):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     if name in TEXT_READERS:
         return TEXT_READERS[name](spark, path)
