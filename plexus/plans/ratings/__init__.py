@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plexus.operators import ratings as R
+from plexus.operators import similar_items as similar
 from plexus.operators.recommend_items import recommend_items
 from plexus.sources.tables import read_table
 from plexus.sources.text_layouts import read_input, with_malformed_lines
@@ -24,6 +25,7 @@ REG = 0.1
 ITERATIONS = 10
 SEED = 1
 RECOMMENDED = 10
+SIMILAR = 10
 # Candidates in listed order: rank, then regularisation, then iterations.
 CANDIDATES = [(rank, reg, iters) for rank in (8, 12) for reg in (0.1, 10.0) for iters in (10, 20)]
 
@@ -79,6 +81,11 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_items(R.fit_als(train, RANK, REG, ITERATIONS, SEED), train, RECOMMENDED)
 
 
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the ten items that the same users rate most alike."""
+    return similar.similar_items(R.validate_ratings(_ratings(spark, data_dir))[0], SIMILAR)
+
+
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: ratings in each split and the mean training rating (cold-start view)."""
     rows = R.rated(_ratings(spark, data_dir))

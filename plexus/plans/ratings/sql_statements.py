@@ -36,3 +36,24 @@ SELECT item_id, count(*) AS n_ratings,
        CAST(sum(CASE WHEN split = 'test' THEN 1 ELSE 0 END) AS BIGINT) AS n_test,
        avg(CASE WHEN split = 'train' THEN rating END) AS mean_train
 FROM split WHERE rating IS NOT NULL GROUP BY item_id"""
+
+SIMILAR_ITEMS_SQL = f"""
+WITH newest AS (
+    SELECT user_id, item_id, rating FROM ({VALIDATE_RATINGS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, rating DESC) = 1
+),
+deviations AS (
+    SELECT user_id, item_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM newest
+),
+sizes AS (SELECT item_id, sum(d * d) AS size FROM deviations GROUP BY item_id HAVING sum(d * d) > 0),
+pairs AS (
+    SELECT a.item_id, b.item_id AS similar_item_id, sum(a.d * b.d) AS product
+    FROM deviations a JOIN deviations b ON b.user_id = a.user_id AND b.item_id <> a.item_id GROUP BY ALL
+),
+scored AS (
+    SELECT p.item_id, similar_item_id, round(product / sqrt(s.size * t.size), 6) AS similarity
+    FROM pairs p JOIN sizes s ON s.item_id = p.item_id JOIN sizes t ON t.item_id = p.similar_item_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS sim_rank,
+       similar_item_id, similarity
+FROM scored WHERE similarity > 0 QUALIFY sim_rank <= 10"""
