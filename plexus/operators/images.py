@@ -7,6 +7,8 @@ ML estimators over a ``features`` vector built with ``array_to_vector``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 SIDE = 28
 PIXELS = SIDE * SIDE
 CLASSES = 10
+# Images that one task works on, about. Their vectors take some 300 MB.
+IMAGES_IN_TASK = 50_000
 
 
 def validity_reason(pixels: Column, label: Column) -> Column:
@@ -35,6 +39,16 @@ def validate_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, tagged.where(F.col("reason").isNotNull()).select("image_id", "reason")
 
 
+def deal_images(images: DataFrame) -> DataFrame:
+    """``images`` in tasks of about ``IMAGES_IN_TASK`` rows, and at least one task for each core.
+
+    Files hold pixels so tightly that one small part of a file can make many
+    gigabytes of vectors. Tasks depend on the ids only, not on the files.
+    """
+    tasks = max(images.sparkSession.sparkContext.defaultParallelism, math.ceil(images.count() / IMAGES_IN_TASK))
+    return images.repartition(tasks, "image_id").sortWithinPartitions("image_id")
+
+
 def prepare_images(valid: DataFrame) -> DataFrame:
     """``(image_id, features, label, one_hot)``: pixels / 255 and a one-hot label."""
     return valid.select(
@@ -46,8 +60,8 @@ def prepare_images(valid: DataFrame) -> DataFrame:
 
 
 def with_vector(prepared: DataFrame) -> DataFrame:
-    """Adds ``vec``: the unit-interval pixels as an ML vector."""
-    return prepared.withColumn("vec", array_to_vector("features"))
+    """``(image_id, label, vec)``: the unit-interval pixels as an ML vector."""
+    return prepared.select("image_id", "label", array_to_vector("features").alias("vec"))
 
 
 def band_logits(pixels: Column, band: int = 78) -> Column:

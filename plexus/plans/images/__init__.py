@@ -36,8 +36,9 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.validate_images(read_table(spark, data_dir, "images"))[0]
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.with_vector(I.prepare_images(_valid(spark, data_dir)))
+def _vectors(images: DataFrame) -> DataFrame:
+    """The vectors of the valid images, dealt into tasks of bounded size."""
+    return I.with_vector(I.prepare_images(I.validate_images(I.deal_images(images))[0]))
 
 
 def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def evaluate_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A depth-10 decision tree fitted on 80% of images; a prediction for every image."""
-    rows = holdout(_vectors(spark, data_dir), "image_id", TREE_TEST_FRACTION, SEED).cache()
+    rows = holdout(I.with_vector(I.prepare_images(_valid(spark, data_dir))), "image_id", TREE_TEST_FRACTION, SEED).cache()
     model = I.fit_decision_tree(rows.where(F.col("split") == "train"), TREE_DEPTH, SEED)
     return model.transform(rows).select("image_id", "split",
                                         F.col("prediction").cast("int").alias("prediction"))
@@ -66,14 +67,14 @@ def decision_tree_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means (k = 10) cluster of every valid image."""
-    vectors = _vectors(spark, data_dir).cache()
+    vectors = I.with_vector(I.prepare_images(_valid(spark, data_dir))).cache()
     model = I.kmeans(vectors, CLUSTERS, SEED, KMEANS_MAX_ITER)
     return model.transform(vectors).select("image_id", F.col("cluster").cast("int"))
 
 
 def hierarchical_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divisive hierarchical (bisecting k-means) cluster of every valid image."""
-    vectors = _vectors(spark, data_dir).cache()
+    vectors = _vectors(read_table(spark, data_dir, "images")).cache()
     model = I.bisecting_kmeans(vectors, CLUSTERS, SEED, KMEANS_MAX_ITER)
     return model.transform(vectors).select("image_id", F.col("cluster").cast("int"))
 
@@ -102,8 +103,7 @@ def network_job(images: DataFrame) -> NetworkRun:
     """Train the 784-256-256-10 network on 6/7 of valid images; report both splits."""
     spark = images.sparkSession
     valid, _ = I.validate_images(images)
-    rows = holdout(I.with_vector(I.prepare_images(valid)), "image_id", MLP_TEST_FRACTION,
-                   SEED).cache()
+    rows = holdout(I.with_vector(I.prepare_images(valid)), "image_id", MLP_TEST_FRACTION, SEED).cache()
     model = I.fit_mlp(rows.where(F.col("split") == "train"), (256, 256), MLP_MAX_ITER, SEED)
     report = I.probability_report(model.transform(rows))
     # The optimizer's history starts with the loss before the first iteration;

@@ -81,3 +81,13 @@ def test_network_report_and_history(spark, sf_mid):
     assert report["test"].accuracy > 0.8
     history = [r.loss for r in run.history.orderBy("iteration").collect()]
     assert 0 < len(history) <= 100 and history[-1] < history[0] and min(history) >= 0
+
+
+def test_images_are_dealt_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(I, "IMAGES_IN_TASK", 50)
+    # Made-up blank images, all in one part.
+    one_part = spark.range(0, 2000, 1, 1).selectExpr("id AS image_id", "array_repeat(0, 784) AS pixels", "1 AS label")
+    vectors = jobs._vectors(one_part)
+    sizes = [r["count"] for r in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 40 and max(sizes) < 100
+    assert vectors.columns == ["image_id", "label", "vec"]
