@@ -102,8 +102,7 @@ class NetworkRun:
 def network_job(images: DataFrame) -> NetworkRun:
     """Train the 784-256-256-10 network on 6/7 of valid images; report both splits."""
     spark = images.sparkSession
-    valid, _ = I.validate_images(images)
-    rows = holdout(I.with_vector(I.prepare_images(valid)), "image_id", MLP_TEST_FRACTION, SEED).cache()
+    rows = holdout(_vectors(images), "image_id", MLP_TEST_FRACTION, SEED).cache()
     model = I.fit_mlp(rows.where(F.col("split") == "train"), (256, 256), MLP_MAX_ITER, SEED)
     report = I.probability_report(model.transform(rows))
     # The optimizer's history starts with the loss before the first iteration;
