@@ -59,7 +59,7 @@ def evaluate_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A depth-10 decision tree fitted on 80% of images; a prediction for every image."""
-    rows = holdout(I.with_vector(I.prepare_images(_valid(spark, data_dir))), "image_id", TREE_TEST_FRACTION, SEED).cache()
+    rows = holdout(_vectors(read_table(spark, data_dir, "images")), "image_id", TREE_TEST_FRACTION, SEED).cache()
     model = I.fit_decision_tree(rows.where(F.col("split") == "train"), TREE_DEPTH, SEED)
     return model.transform(rows).select("image_id", "split",
                                         F.col("prediction").cast("int").alias("prediction"))
