@@ -40,12 +40,15 @@ def validate_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def deal_images(images: DataFrame) -> DataFrame:
-    """``images`` in tasks of about ``IMAGES_IN_TASK`` rows, and at least one task for each core.
+    """``images`` in tasks of about ``IMAGES_IN_TASK`` rows, if there are more than one task takes.
 
     Files hold pixels so tightly that one small part of a file can make many
-    gigabytes of vectors. Tasks depend on the ids only, not on the files.
+    gigabytes of vectors. Larger tables have at least one task for each core.
     """
-    tasks = max(images.sparkSession.sparkContext.defaultParallelism, math.ceil(images.count() / IMAGES_IN_TASK))
+    count = images.count()
+    if count <= IMAGES_IN_TASK:
+        return images
+    tasks = max(images.sparkSession.sparkContext.defaultParallelism, math.ceil(count / IMAGES_IN_TASK))
     return images.repartition(tasks, "image_id").sortWithinPartitions("image_id")
 
 
