@@ -13,12 +13,14 @@ to batches of 1 x 28 x 28 images:
 
 Scoring runs through ``predict_batch_udf``: each task receives NumPy batches
 of images over Arrow and the layer weights once per Python worker, so no
-image passes through the driver. Products are taken image by image: equal
-images get equal results wherever they stand in a batch.
+image passes through the driver. Equal images get equal results wherever they
+stand in a batch.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
@@ -26,54 +28,79 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SIDE = 28
+# Images that the dense layers take at once.
+BATCH = 32
 
 
 def conv2d(x: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Stride-1 convolution with size-preserving zero padding. ``x``: (N, C, H, W)."""
-    n, _, h, w = x.shape
+    n, c, h, w = x.shape
     out, _, kh, kw = weight.shape
-    padded = np.pad(x, ((0, 0), (0, 0), (kh // 2, (kh - 1) // 2), (kw // 2, (kw - 1) // 2)))
-    windows = np.lib.stride_tricks.sliding_window_view(padded, (kh, kw), axis=(2, 3))
-    columns = windows.transpose(0, 1, 4, 5, 2, 3).reshape(n, -1, h * w)
-    return (weight.reshape(out, -1) @ columns + bias[:, None]).reshape(n, out, h, w)
+    # Rows keep their padding, so the pixels under one weight are a single run of the flat image.
+    wide = w + kw - 1
+    padded = np.zeros((n, c, h + kh, wide))
+    padded[:, :, kh // 2:kh // 2 + h, kw // 2:kw // 2 + w] = x
+    flat = padded.reshape(n, c, -1)
+    columns = np.empty((n, c, kh * kw, h * wide))
+    for place in range(kh * kw):
+        start = place // kw * wide + place % kw
+        columns[:, :, place] = flat[:, :, start:start + h * wide]
+    total = weight.reshape(out, -1) @ columns.reshape(n, -1, h * wide) + bias[:, None]
+    return total.reshape(n, out, h, wide)[:, :, :, :w]
 
 
 def max_pool(x: np.ndarray, size: int) -> np.ndarray:
-    n, c, h, w = x.shape
-    h2, w2 = h // size, w // size
-    return x[:, :, :h2 * size, :w2 * size].reshape(n, c, h2, size, w2, size).max(axis=(3, 5))
+    h, w = (side // size * size for side in x.shape[2:])
+    return reduce(np.maximum, (x[:, :, i:h:size, j:w:size] for i in range(size) for j in range(size)))
+
+
+def dense(x: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``x``: (N, inputs). Rows are filled up to whole batches: products of another width may round differently."""
+    filled = np.zeros((-(-len(x) // BATCH) * BATCH, x.shape[1]))
+    filled[:len(x)] = x
+    return (weight @ filled.T).T[:len(x)] + bias
+
+
+def _apply(x: np.ndarray, layer: dict) -> np.ndarray:
+    kind = layer["kind"]
+    if kind == "conv":
+        return conv2d(x, layer["weight"], layer["bias"])
+    if kind == "relu":
+        return np.maximum(x, 0.0)
+    if kind == "maxpool":
+        return max_pool(x, layer.get("size", 2))
+    if kind == "batchnorm":
+        shape = (1, -1, 1, 1) if x.ndim == 4 else (1, -1)
+        scale = layer["gamma"] / np.sqrt(layer["var"] + layer.get("eps", 1e-5))
+        return x * scale.reshape(shape) + (layer["beta"] - layer["mean"] * scale).reshape(shape)
+    if kind == "flatten":
+        return x.reshape(x.shape[0], -1)
+    if kind == "dense":
+        return dense(x, layer["weight"], layer["bias"])
+    if kind == "softmax":
+        x = np.exp(x - x.max(axis=1, keepdims=True))
+        return x / x.sum(axis=1, keepdims=True)
+    if kind == "dropout":
+        return x
+    raise ValueError(f"unknown layer kind {kind!r}")
 
 
 def forward(layers: list[dict], images: np.ndarray) -> np.ndarray:
-    """Apply ``layers`` to a (N, 784) batch of unit-interval pixels."""
+    """Apply ``layers`` to a (N, 784) batch of unit-interval pixels.
+
+    Up to the flatten layer, each image passes all layers before the next one
+    starts, so what they hand on stays in the processor's cache. The layers
+    after it take the whole batch and read their weights once.
+    """
     x = images.reshape(-1, 1, SIDE, SIDE).astype(np.float64)
-    for layer in layers:
-        kind = layer["kind"]
-        if kind == "conv":
-            x = conv2d(x, layer["weight"], layer["bias"])
-        elif kind == "relu":
-            x = np.maximum(x, 0.0)
-        elif kind == "maxpool":
-            x = max_pool(x, layer.get("size", 2))
-        elif kind == "batchnorm":
-            shape = (1, -1, 1, 1) if x.ndim == 4 else (1, -1)
-            scale = layer["gamma"] / np.sqrt(layer["var"] + layer.get("eps", 1e-5))
-            x = (x - layer["mean"].reshape(shape)) * scale.reshape(shape) + layer["beta"].reshape(shape)
-        elif kind == "flatten":
-            x = x.reshape(x.shape[0], -1)
-        elif kind == "dense":
-            x = (layer["weight"] @ x[:, :, None])[:, :, 0] + layer["bias"]
-        elif kind == "softmax":
-            x = np.exp(x - x.max(axis=1, keepdims=True))
-            x = x / x.sum(axis=1, keepdims=True)
-        elif kind == "dropout":
-            continue
-        else:
-            raise ValueError(f"unknown layer kind {kind!r}")
-    return x
+    cut = next((i for i, layer in enumerate(layers) if layer["kind"] == "flatten"), 0)
+    if cut and len(x):
+        x = np.concatenate([reduce(_apply, layers[:cut], image[None]) for image in x])
+        layers = layers[cut:]
+    return reduce(_apply, layers, x)
 
 
-def network_udf(layers: list[dict], batch_size: int = 32):
+def network_udf(layers: list[dict], batch_size: int = BATCH):
     """A batch UDF from an ``array<double>`` pixel column to the network output."""
 
     def make_predict_fn():

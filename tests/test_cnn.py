@@ -1,5 +1,7 @@
 """Convolutional scoring: NumPy layers against hand-computed values, Spark against NumPy."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -48,6 +50,29 @@ def test_pool_batchnorm_dense():
     assert np.allclose(out, [[784 * 0.5, 784 * 0.5 + 1.0]])
 
 
+def test_convolutions_hold_the_windows_of_one_image_at_a_time():
+    rng = np.random.default_rng(2)
+    layers = [{"kind": "conv", "weight": rng.normal(size=(8, 1, 5, 5)), "bias": np.zeros(8)},
+              {"kind": "conv", "weight": rng.normal(size=(8, 8, 5, 5)), "bias": np.zeros(8)},
+              {"kind": "maxpool", "size": 2}, {"kind": "flatten"}]
+    images = rng.random((32, 784))
+    tracemalloc.start()
+    C.forward(layers, images)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 * 8 * 25 * 784 * 8 / 4
+
+
+def test_equal_images_get_equal_results_anywhere_in_a_batch():
+    rng = np.random.default_rng(3)
+    layers = [{"kind": "conv", "weight": rng.normal(size=(4, 1, 3, 3)), "bias": np.zeros(4)}, {"kind": "flatten"},
+              {"kind": "dense", "weight": rng.normal(size=(10, 4 * 784)), "bias": rng.normal(size=10)}]
+    images = rng.random((32, 784))
+    want = C.forward(layers, images)
+    for size in (1, 7, 32):
+        assert (C.forward(layers, images[::-1][:size]) == want[::-1][:size]).all()
+
+
 def test_spark_scores_equal_numpy(spark, sf_mid):
     prepared = jobs.prepare_images(spark, sf_mid).limit(50)
     rng = np.random.default_rng(1)
