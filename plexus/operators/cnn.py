@@ -49,6 +49,40 @@ def conv2d(x: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
     return total.reshape(n, out, h, wide)[:, :, :, :w]
 
 
+def paired_weights(weight: np.ndarray) -> np.ndarray:
+    """The weights that ``conv_pairs`` needs of windows three pixels wide: (4, out, in, kh)."""
+    left, middle, right = np.moveaxis(weight.astype(np.float64), 3, 0)
+    return np.stack([left, (left + middle + right) / 2, (left - middle + right) / 2, right])
+
+
+def conv_pairs(x: np.ndarray, paired: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``conv2d`` for windows three pixels wide, with a third fewer multiplications.
+
+    Two neighbouring outputs of a row take six products for each row of their
+    windows. Four are enough (Winograd's minimal filtering): they multiply sums
+    and differences of the pixels by those of the weights, and both outputs are
+    sums of them.
+    """
+    n, c, h, w = x.shape
+    _, out, _, kh = paired.shape
+    pairs = (w + 1) // 2
+    padded = np.zeros((n, c, h + kh - 1, 2 * pairs + 2))
+    padded[:, :, kh // 2:kh // 2 + h, 1:w + 1] = x
+    # The four pixels under each pair of windows.
+    p0, p1, p2, p3 = (padded[..., i:i + 2 * pairs:2] for i in range(4))
+    columns = np.empty((4, n, c, kh, h * pairs))
+    for part, mixed in zip(columns, (p0 - p2, p1 + p2, p2 - p1, p1 - p3)):
+        flat = mixed.reshape(n, c, -1)
+        for row in range(kh):
+            part[:, :, row] = flat[:, :, row * pairs:(row + h) * pairs]
+    m0, m1, m2, m3 = paired.reshape(4, 1, out, -1) @ columns.reshape(4, n, c * kh, -1)
+    m1 += bias[:, None]
+    total = np.empty((n, out, h * pairs, 2))
+    total[..., 0] = m0 + m1 + m2
+    total[..., 1] = m1 - m2 - m3
+    return total.reshape(n, out, h, 2 * pairs)[..., :w]
+
+
 def max_pool(x: np.ndarray, size: int) -> np.ndarray:
     h, w = (side // size * size for side in x.shape[2:])
     return reduce(np.maximum, (x[:, :, i:h:size, j:w:size] for i in range(size) for j in range(size)))
@@ -64,6 +98,8 @@ def dense(x: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
 def _apply(x: np.ndarray, layer: dict) -> np.ndarray:
     kind = layer["kind"]
     if kind == "conv":
+        if "paired" in layer:
+            return conv_pairs(x, layer["paired"], layer["bias"])
         return conv2d(x, layer["weight"], layer["bias"])
     if kind == "relu":
         return np.maximum(x, 0.0)
@@ -93,6 +129,8 @@ def forward(layers: list[dict], images: np.ndarray) -> np.ndarray:
     after it take the whole batch and read their weights once.
     """
     x = images.reshape(-1, 1, SIDE, SIDE).astype(np.float64)
+    layers = [layer | {"paired": paired_weights(layer["weight"])}
+              if layer["kind"] == "conv" and layer["weight"].shape[3] == 3 else layer for layer in layers]
     cut = next((i for i, layer in enumerate(layers) if layer["kind"] == "flatten"), 0)
     if cut and len(x):
         x = np.concatenate([reduce(_apply, layers[:cut], image[None]) for image in x])

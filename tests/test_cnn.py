@@ -38,6 +38,26 @@ def test_conv_matches_hand_computation():
         assert np.allclose(C.conv2d(x, w, b), _naive_conv(x, w, b))
 
 
+def test_paired_windows_match_hand_computation():
+    rng = np.random.default_rng(4)
+    for height, width, rows in ((6, 6, 3), (5, 7, 3), (4, 1, 3), (6, 5, 1), (6, 6, 5)):
+        x, w, b = rng.normal(size=(2, 2, height, width)), rng.normal(size=(3, 2, rows, 3)), rng.normal(size=3)
+        assert np.allclose(C.conv_pairs(x, C.paired_weights(w), b), _naive_conv(x, w, b), rtol=0, atol=1e-12)
+
+
+def test_scoring_pairs_the_windows_three_pixels_wide(monkeypatch):
+    rng = np.random.default_rng(5)
+    layers = [{"kind": "conv", "weight": rng.normal(size=(2, 1, 5, 5)), "bias": np.zeros(2)},
+              {"kind": "conv", "weight": rng.normal(size=(3, 2, 3, 3)), "bias": np.ones(3)}, {"kind": "flatten"}]
+    image = rng.random((1, 784))
+    want = C.conv2d(C.conv2d(image.reshape(1, 1, 28, 28), layers[0]["weight"], layers[0]["bias"]),
+                    layers[1]["weight"], layers[1]["bias"]).reshape(1, -1)
+    whole, widths = C.conv2d, []
+    monkeypatch.setattr(C, "conv2d", lambda x, weight, bias: widths.append(weight.shape[3]) or whole(x, weight, bias))
+    assert np.allclose(C.forward(layers, image), want, rtol=0, atol=1e-12)
+    assert widths == [5]
+
+
 def test_pool_batchnorm_dense():
     x = np.arange(16, dtype=float).reshape(1, 1, 4, 4)
     assert C.max_pool(x, 2).tolist() == [[[[5.0, 7.0], [13.0, 15.0]]]]
