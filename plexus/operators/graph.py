friend_recommendations: count, mark and filter pairs of users in one shuffle

Symptom: The query shuffles far more than it reads, and that grows with the number of pairs of users who share a friend.
Evidence: Over 50,306 friend lists it writes 301 MB of shuffle and reads 341 MB. Counted pairs moved four more times: to look up each side's hubs, to leave out friends, and to rank.
Fix: Entries bring their user's hub bits along, and friends are left out while a pair is still one row, where it was counted. Only each user's best are merged with those found through hubs.
Effect: at 1 GB of input CPU 958 -> 753 s, shuffle 2.71 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1292 -> 1594 MB; at 6 GB of input CPU 5043 -> 2955 s, shuffle 24.27 -> 12.73 GB, spill 4.42 -> 3.94 GB, read 0.31 -> 0.31 GB, longest task 83 -> 48 s, peak JVM execution memory of a task 2668 -> 1325 MB; with hot keys, at 1 GB of input CPU 888 -> 809 s, shuffle 2.71 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 1292 -> 1594 MB.

@@ -74,9 +74,9 @@ def cleaning_report(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_self"), F.lit(0)).cast("bigint").alias("n_self_ids"))
 
 
-def listed_entries(lists: DataFrame) -> DataFrame:
-    """``(user_id, friend_id)``: one row per id in a user's cleaned list."""
-    return lists.select("user_id", F.explode("friends").alias("friend_id"))
+def listed_entries(lists: DataFrame, *others: str) -> DataFrame:
+    """``(user_id, friend_id)``: one row per id in a user's cleaned list, with the columns ``others`` of ``lists``."""
+    return lists.select("user_id", F.explode("friends").alias("friend_id"), *others)
 
 
 def friend_pairs(lists: DataFrame) -> DataFrame:

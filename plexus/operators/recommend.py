@@ -26,21 +26,25 @@ HUB_LISTERS = 500
 
 
 def _with_hub_bits(lists: DataFrame, hubs: list[int]) -> DataFrame:
-    """(user_id, hubs): the hubs on each user's list, one bit each."""
+    """``lists`` with ``hubs``: the hubs on each user's list, one bit each."""
     bits = F.lit(0)
     for place, hub in enumerate(hubs):
         bits = bits + F.when(F.array_contains("friends", F.lit(hub)), 1 << place).otherwise(0)
-    return lists.select("user_id", bits.alias("hubs"))
+    return lists.withColumn("hubs", bits)
 
 
-def _through_ordinary_friends(entries: DataFrame, hubs: list[int], bits: DataFrame) -> DataFrame:
-    """(user_id, candidate_id, n_mutual) of users who share a friend that is no hub, each pair in both directions."""
+def _through_ordinary_friends(entries: DataFrame, hubs: list[int], friends: DataFrame) -> DataFrame:
+    """(user_id, candidate_id, n_mutual) of non-friends who share a friend that is no hub, each pair in both directions.
+
+    ``entries`` bring their user's hub bits along, and friends are left out
+    while a pair is still one row: counts, hubs and friends take one shuffle.
+    """
     ordinary = entries.where(~F.col("friend_id").isin(hubs)) if hubs else entries
-    pairs = (ordinary.select("friend_id", F.col("user_id").alias("a"))
-             .join(ordinary.select("friend_id", F.col("user_id").alias("b")), "friend_id").where("a < b")
-             .groupBy("a", "b").agg(F.count("*").alias("shared")))
-    counted = (pairs.join(bits.toDF("a", "hubs_a"), "a").join(bits.toDF("b", "hubs_b"), "b")
-               .withColumn("n_mutual", F.col("shared") + F.bit_count(F.col("hubs_a").bitwiseAND(F.col("hubs_b")))))
+    shared_hubs = F.bit_count(F.col("hubs_a").bitwiseAND(F.col("hubs_b")))
+    counted = (ordinary.select("friend_id", F.col("user_id").alias("a"), F.col("hubs").alias("hubs_a"))
+               .join(ordinary.select("friend_id", F.col("user_id").alias("b"), F.col("hubs").alias("hubs_b")), "friend_id")
+               .where("a < b").groupBy("a", "b").agg((F.count("*") + F.max(shared_hubs)).alias("n_mutual"))
+               .join(friends.toDF("a", "b"), ["a", "b"], "left_anti"))
     ways = F.array(F.struct(F.col("a").alias("user_id"), F.col("b").alias("candidate_id")),
                    F.struct(F.col("b").alias("user_id"), F.col("a").alias("candidate_id")))
     return counted.select(F.explode(ways).alias("way"), "n_mutual").select("way.*", "n_mutual")
@@ -80,14 +84,19 @@ def recommend_friends(lists: DataFrame, pairs: DataFrame, k: int, hub_listers: i
     entries = listed_entries(lists)
     hubs = [row.friend_id for row in entries.groupBy("friend_id").count().where(F.col("count") >= hub_listers)
             .orderBy(F.desc("count"), "friend_id").limit(HUBS).collect()]
-    bits = _with_hub_bits(lists, hubs)
-    found = _through_ordinary_friends(entries, hubs, bits)
-    if hubs:
-        # Those found both ways have their full count only in the first.
-        found = (found.unionByName(_through_hubs(bits, pair_degrees(pairs), k))
-                 .groupBy("user_id", "candidate_id").agg(F.max("n_mutual").alias("n_mutual")))
-    friends = pairs.toDF("user_id", "candidate_id").unionByName(pairs.toDF("candidate_id", "user_id"))
+    marked = _with_hub_bits(lists, hubs)
     order = Window.partitionBy("user_id").orderBy(F.desc("n_mutual"), "candidate_id")
-    return (found.join(friends, ["user_id", "candidate_id"], "left_anti")
-            .withColumn("rec_rank", F.row_number().over(order)).where(F.col("rec_rank") <= k)
-            .select("user_id", "rec_rank", "candidate_id", F.col("n_mutual").cast("int").alias("n_mutual")))
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.withColumn("rec_rank", F.row_number().over(order)).where(F.col("rec_rank") <= k)
+
+    found = best(_through_ordinary_friends(listed_entries(marked, "hubs"), hubs, pairs))
+    if hubs:
+        friends = pairs.toDF("user_id", "candidate_id").unionByName(pairs.toDF("candidate_id", "user_id"))
+        through_hubs = _through_hubs(marked.select("user_id", "hubs"), pair_degrees(pairs), k)
+        # Those found both ways have their full count only in the first. Whoever is not
+        # among the best there has k better ones, so a lower count doesn't bring them back.
+        found = best(found.drop("rec_rank")
+                     .unionByName(through_hubs.join(friends, ["user_id", "candidate_id"], "left_anti"))
+                     .groupBy("user_id", "candidate_id").agg(F.max("n_mutual").alias("n_mutual")))
+    return found.select("user_id", "rec_rank", "candidate_id", F.col("n_mutual").cast("int").alias("n_mutual"))

@@ -91,3 +91,24 @@ def test_recommendations_through_hubs(spark):
     table = spark.createDataFrame(list(lists.items()), "user_id long, friends array<long>").cache()
     for listers in (10, 1_000):
         assert sorted(map(tuple, recommend_friends(table, friend_pairs(table), 3, listers).collect())) == expected
+
+
+def test_recommendations_move_counted_pairs_once(spark):
+    """Counts, hubs and friends of a pair meet in one shuffle; users with null, empty or one-sided lists stay as they are."""
+    from plexus.operators.graph import friend_pairs
+    from plexus.operators.recommend import recommend_friends
+
+    table = spark.createDataFrame([(1, [2, 3]), (2, [3]), (4, [2, 3]), (5, []), (6, None), (7, [3])],
+                                  "user_id long, friends array<long>")
+    expected = [(1, 1, 4, 2), (1, 2, 7, 1), (2, 1, 7, 1), (4, 1, 1, 2), (4, 2, 7, 1), (7, 1, 1, 1), (7, 2, 2, 1), (7, 3, 4, 1)]
+    for listers in (3, 1_000):
+        assert sorted(map(tuple, recommend_friends(table, friend_pairs(table), 3, listers).collect())) == expected
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = recommend_friends(table, friend_pairs(table), 3, 1_000)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Two sides of shared friends, counted pairs, friend pairs, and the best of each user.
+    assert plan.count("Exchange hashpartitioning") == 5
