sublinear_tfidf_weights: count terms in tasks of a bounded number of documents

Symptom: The query spills to disk on large tables of articles.
Evidence: Over 80,000 articles, in a local run with 6 cores and 3 GB, it spills 2,095 MB: counting terms before and after their shuffle, and sorting them by document. Small files and shuffled blocks unfold into millions of terms in one task.
Fix: Whole documents are dealt to tasks of about 1,000, which count their terms without a second shuffle; the weights are scaled in tasks of the same size. Both uses of the counts share the split documents.
Effect: at 1 GB of input CPU 1007 -> 951 s, shuffle 5.62 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.33 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 738 -> 287 MB; at 6 GB of input CPU 4410 -> 3918 s, shuffle 35.62 -> 25.60 GB, spill 13.63 -> 0.00 GB, read 2.97 -> 1.98 GB, longest task 58 -> 25 s, peak JVM execution memory of a task 872 -> 614 MB; with hot keys, at 1 GB of input CPU 688 -> 938 s, shuffle 5.62 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 738 -> 287 MB.

@@ -1,7 +1,8 @@
 """Article text in long form: tokens, n-grams, term counts, document frequency, TF-IDF.
 
 Term statistics are computed as DataFrame aggregations over exploded terms:
-``(doc_id, term)`` counts are reduced map-side before the shuffle, document
+``(doc_id, term)`` counts are reduced map-side before the shuffle (for TF-IDF,
+whole documents are dealt to tasks of bounded size and counted there), document
 frequencies are reduced per term the same way (a term found in every document
 costs one row per partition, not one per document), and each document's norm
 is a sum over its own terms. Weights follow the smoothed IDF
@@ -10,6 +11,7 @@ is a sum over its own terms. Weights follow the smoothed IDF
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 
 from plexus.functions.text import clean_text, word_tokens
 
+# Documents whose terms one task holds, about.
+DOCUMENTS_IN_TASK = 1_000
+
 
 def english_stop_words(spark: SparkSession) -> list[str]:
     """Spark ML's built-in English stop-word list."""
@@ -113,8 +118,11 @@ def tfidf(docs: DataFrame, n_docs: int, min_df: int = 1, use_idf: bool = True,
     """``(doc_id, term, weight)``: unit-length TF-IDF rows in long form.
 
     ``n_docs`` is the number of documents N (documents without terms count).
+    It also sets the number of tasks. Files and shuffled blocks hold terms so
+    tightly that tasks cut by size would have to count and sort on disk.
     """
-    counts = raw_term_counts(docs)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_docs / DOCUMENTS_IN_TASK))
+    counts = raw_term_counts(docs.repartition(tasks, "doc_id"))
     df = document_frequency(counts, min_df)
     tf = (1.0 + F.log(F.col("n"))) if sublinear else F.col("n").cast("double")
     if use_idf:
@@ -126,7 +134,7 @@ def tfidf(docs: DataFrame, n_docs: int, min_df: int = 1, use_idf: bool = True,
     else:
         weighted = counts.select("doc_id", "term", tf.alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("doc_id")))
-    return weighted.select("doc_id", "term", (F.col("raw") / norm).alias("weight"))
+    return weighted.repartition(tasks, "doc_id").select("doc_id", "term", (F.col("raw") / norm).alias("weight"))
 
 
 def matrix_shape(docs: DataFrame, min_df: int) -> tuple[int, int]:

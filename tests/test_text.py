@@ -1,6 +1,7 @@
 """Article text queries: SQL statements, brute-force checks and split laws."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -50,6 +51,23 @@ def test_tfidf_example(spark):
     assert weights[(2, "cc")] == pytest.approx(0.8610, abs=1e-4)
 
 
+def test_tfidf_counts_whole_documents_in_tasks_of_bounded_size(spark):
+    # Made-up texts: one id on two rows, one empty text and one missing.
+    docs = X.documents(spark.createDataFrame([(1, "aa bb"), (1, "aa"), (2, "aa cc"), (3, ""), (4, None)],
+                                             "doc_id long, text string"))
+    n = 50 * X.DOCUMENTS_IN_TASK
+    weights = X.tfidf(docs, n)
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(doc_id#\d+L?, 50\)", plan)) == 3
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, term", plan)
+    idf = {"aa": math.log((1 + n) / 3) + 1, "bb": math.log((1 + n) / 2) + 1, "cc": math.log((1 + n) / 2) + 1}
+    want = {}
+    for doc, counts in ((1, {"aa": 2, "bb": 1}), (2, {"aa": 1, "cc": 1})):
+        norm = math.hypot(*(c * idf[term] for term, c in counts.items()))
+        want |= {(doc, term): pytest.approx(c * idf[term] / norm) for term, c in counts.items()}
+    assert {(r.doc_id, r.term): r.weight for r in weights.collect()} == want
+
+
 def _python_tokens(text):
     import regex
     return regex.findall(r"[\p{L}\p{N}_]{2,}", text.lower())
