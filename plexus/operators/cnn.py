@@ -95,6 +95,12 @@ def dense(x: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
     return (weight @ filled.T).T[:len(x)] + bias
 
 
+def _scaling(layer: dict) -> tuple[np.ndarray, np.ndarray]:
+    """What a batchnorm layer multiplies each channel by, and what it adds then."""
+    scale = layer["gamma"] / np.sqrt(layer["var"] + layer.get("eps", 1e-5))
+    return scale, layer["beta"] - layer["mean"] * scale
+
+
 def _apply(x: np.ndarray, layer: dict) -> np.ndarray:
     kind = layer["kind"]
     if kind == "conv":
@@ -107,8 +113,8 @@ def _apply(x: np.ndarray, layer: dict) -> np.ndarray:
         return max_pool(x, layer.get("size", 2))
     if kind == "batchnorm":
         shape = (1, -1, 1, 1) if x.ndim == 4 else (1, -1)
-        scale = layer["gamma"] / np.sqrt(layer["var"] + layer.get("eps", 1e-5))
-        return x * scale.reshape(shape) + (layer["beta"] - layer["mean"] * scale).reshape(shape)
+        scale, shift = _scaling(layer)
+        return x * scale.reshape(shape) + shift.reshape(shape)
     if kind == "flatten":
         return x.reshape(x.shape[0], -1)
     if kind == "dense":
@@ -121,6 +127,22 @@ def _apply(x: np.ndarray, layer: dict) -> np.ndarray:
     raise ValueError(f"unknown layer kind {kind!r}")
 
 
+def prepared_layers(layers: list[dict]) -> list[dict]:
+    """``layers`` with what doesn't depend on the images worked out: the same outputs for less work an image.
+
+    A batchnorm right after a convolution becomes part of its weights and bias,
+    and windows three pixels wide get the weights that ``conv_pairs`` takes.
+    """
+    joined: list[dict] = []
+    for layer in layers:
+        if layer["kind"] == "batchnorm" and joined and joined[-1]["kind"] == "conv":
+            conv, (scale, shift) = joined.pop(), _scaling(layer)
+            layer = conv | {"weight": conv["weight"] * scale[:, None, None, None], "bias": conv["bias"] * scale + shift}
+        joined.append(layer)
+    return [layer | {"paired": paired_weights(layer["weight"])}
+            if layer["kind"] == "conv" and layer["weight"].shape[3] == 3 else layer for layer in joined]
+
+
 def forward(layers: list[dict], images: np.ndarray) -> np.ndarray:
     """Apply ``layers`` to a (N, 784) batch of unit-interval pixels.
 
@@ -129,8 +151,6 @@ def forward(layers: list[dict], images: np.ndarray) -> np.ndarray:
     after it take the whole batch and read their weights once.
     """
     x = images.reshape(-1, 1, SIDE, SIDE).astype(np.float64)
-    layers = [layer | {"paired": paired_weights(layer["weight"])}
-              if layer["kind"] == "conv" and layer["weight"].shape[3] == 3 else layer for layer in layers]
     cut = next((i for i, layer in enumerate(layers) if layer["kind"] == "flatten"), 0)
     if cut and len(x):
         x = np.concatenate([reduce(_apply, layers[:cut], image[None]) for image in x])
@@ -144,9 +164,10 @@ def network_udf(layers: list[dict], batch_size: int = BATCH):
     def make_predict_fn():
         local = [{k: (np.asarray(v) if isinstance(v, (list, np.ndarray)) else v)
                   for k, v in layer.items()} for layer in layers]
+        ready = prepared_layers(local)
 
         def predict(batch: np.ndarray) -> np.ndarray:
-            return forward(local, batch).reshape(batch.shape[0], -1)
+            return forward(ready, batch).reshape(batch.shape[0], -1)
         return predict
 
     return predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType()),

@@ -54,10 +54,27 @@ def test_scoring_pairs_the_windows_three_pixels_wide(monkeypatch):
                     layers[1]["weight"], layers[1]["bias"]).reshape(1, -1)
     whole, widths = C.conv2d, []
     monkeypatch.setattr(C, "conv2d", lambda x, weight, bias: widths.append(weight.shape[3]) or whole(x, weight, bias))
-    assert np.allclose(C.forward(layers, image), want, rtol=0, atol=1e-12)
+    assert np.allclose(C.forward(C.prepared_layers(layers), image), want, rtol=0, atol=1e-12)
     assert widths == [5]
 
 
+def test_scaling_after_a_convolution_becomes_part_of_it():
+    rng = np.random.default_rng(6)
+
+    def scaling(channels):
+        return {"kind": "batchnorm", "mean": rng.normal(size=channels), "var": rng.random(channels) + 1,
+                "gamma": rng.normal(size=channels), "beta": rng.normal(size=channels)}
+
+    # The first and the last one follow no convolution.
+    layers = [scaling(1), {"kind": "conv", "weight": rng.normal(size=(3, 1, 5, 5)), "bias": rng.normal(size=3)}, scaling(3), scaling(3),
+              {"kind": "conv", "weight": rng.normal(size=(2, 3, 3, 3)), "bias": rng.normal(size=2)}, {"kind": "relu"}, scaling(2),
+              {"kind": "flatten"}]
+    images = rng.random((3, 784))
+    ready = C.prepared_layers(layers)
+    assert [layer["kind"] for layer in ready] == ["batchnorm", "conv", "conv", "relu", "batchnorm", "flatten"]
+    assert np.allclose(C.forward(ready, images), C.forward(layers, images), rtol=0, atol=1e-10)
+
+
 def test_pool_batchnorm_dense():
     x = np.arange(16, dtype=float).reshape(1, 1, 4, 4)
     assert C.max_pool(x, 2).tolist() == [[[[5.0, 7.0], [13.0, 15.0]]]]
